@@ -50,33 +50,28 @@ def _best_split(xs: np.ndarray, ys: np.ndarray, n_classes: int):
     """Best Gini split over the given feature columns.
 
     ``xs`` is (rows x features) and ``ys`` the class index of each row.
-    Returns (column, threshold, impurity) or None when no column can split.
+    Minimising the weighted Gini impurity of the two sides is the same as
+    maximising ``sum(left_counts^2) / n_left + sum(right_counts^2) / n_right``.
+    Returns (column, threshold) or None when no column can split.
     """
-    m = xs.shape[0]
+    m, n_cols = xs.shape
     order = np.argsort(xs, axis=0, kind="stable")
-    xs_sorted = np.take_along_axis(xs, order, axis=0)
-    ys_sorted = ys[order]
-    onehot = np.zeros((m, xs.shape[1], n_classes))
-    np.put_along_axis(onehot, ys_sorted[:, :, None], 1.0, axis=2)
-    left_counts = np.cumsum(onehot, axis=0)[:-1]
-    total = left_counts[-1] + onehot[-1]
-    right_counts = total[None, :, :] - left_counts
-    n_left = np.arange(1, m)[:, None]
-    n_right = m - n_left
-    gini_left = 1.0 - np.sum((left_counts / n_left[:, :, None]) ** 2, axis=2)
-    gini_right = 1.0 - np.sum((right_counts / n_right[:, :, None]) ** 2, axis=2)
-    impurity = (n_left * gini_left + n_right * gini_right) / m
-    valid = xs_sorted[1:] > xs_sorted[:-1]
-    impurity = np.where(valid, impurity, np.inf)
-    flat = int(np.argmin(impurity))
+    xs_sorted = xs[order, np.arange(n_cols)]
+    onehot = ys[order][:, :, None] == np.arange(n_classes)
+    left = np.cumsum(onehot, axis=0)[:-1]
+    right = left[-1] + onehot[-1] - left
+    n_left = np.arange(1, m, dtype=float)[:, None]
+    score = (left * left).sum(axis=2) / n_left + (right * right).sum(axis=2) / (m - n_left)
+    score[xs_sorted[1:] <= xs_sorted[:-1]] = -np.inf
+    flat = int(np.argmax(score))
     pos, col = divmod(flat, xs.shape[1])
-    if not np.isfinite(impurity[pos, col]):
+    if not np.isfinite(score[pos, col]):
         return None
     lo, hi = xs_sorted[pos, col], xs_sorted[pos + 1, col]
     threshold = lo + (hi - lo) / 2.0
     if threshold >= hi:
         threshold = lo
-    return col, threshold, impurity[pos, col]
+    return col, threshold
 
 
 def _grow_tree(x: np.ndarray, y: np.ndarray, n_classes: int, max_features: int, rng: np.random.Generator):
@@ -84,12 +79,12 @@ def _grow_tree(x: np.ndarray, y: np.ndarray, n_classes: int, max_features: int,
     feature, threshold, left, right, value = [], [], [], [], []
 
     def new_node(rows: np.ndarray) -> int:
-        counts = np.bincount(y[rows], minlength=n_classes).astype(float)
+        counts = np.bincount(y[rows], minlength=n_classes)
         feature.append(-1)
         threshold.append(0.0)
         left.append(-1)
         right.append(-1)
-        value.append(counts / counts.sum())
+        value.append(counts / rows.size)
         return len(feature) - 1
 
     root_rows = np.arange(x.shape[0])
@@ -102,9 +97,9 @@ def _grow_tree(x: np.ndarray, y: np.ndarray, n_classes: int, max_features: int,
         split = None
         for start in range(0, n_features, max_features):
             cols = order[start : start + max_features]
-            found = _best_split(x[np.ix_(rows, cols)], y[rows], n_classes)
+            found = _best_split(x[rows][:, cols], y[rows], n_classes)
             if found is not None:
-                col, thr, _ = found
+                col, thr = found
                 split = (cols[col], thr)
                 break
         if split is None:

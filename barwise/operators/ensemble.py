@@ -18,11 +18,15 @@ from pyspark.sql import types as T
 from barwise.models.forest import fit_forest
 from barwise.models.linear import fit_linear_svc
 from barwise.models.neighbors import knn_predict
+from barwise.operators.grouping import spread_by
 from barwise.operators.splits import SEED
 
 N_TARGETS = 4
 TEST_FRACTION = 0.25
 MODELS = ("svc", "knn", "forest")
+CLASSES = ("buy", "hold", "sell")
+N_TREES = 100
+TREE_CHUNKS = 10
 
 
 def feature_vectors(returns_panel: DataFrame) -> DataFrame:
@@ -53,23 +57,28 @@ def mean_impute(sets: DataFrame) -> DataFrame:
     """Fill NULL elements with the element's mean over the target's rows.
 
     Elements with no value in any of the target's rows are removed, so the
-    arrays shrink but keep their order. Runs as exploded elements, one
-    aggregate per (target, element) and a regroup per row.
+    arrays shrink but keep their order. Means come from one aggregate per
+    (target, element); they are gathered into one small map per target,
+    joined back by target, and applied with array functions, so the rows
+    themselves are never exploded and regrouped.
     """
-    cells = sets.select("target", "date", "label", F.posexplode("features").alias("i", "x"))
+    cells = sets.select("target", F.posexplode("features").alias("i", "x"))
     means = cells.groupBy("target", "i").agg(F.avg("x").alias("m"))
-    filled = cells.join(means, ["target", "i"]).filter(F.col("m").isNotNull())
-    rebuilt = filled.groupBy("target", "date", "label").agg(
-        F.array_sort(F.collect_list(F.struct("i", F.coalesce("x", "m").alias("v")))).alias("cells")
+    per_target = means.groupBy("target").agg(
+        F.map_from_entries(F.collect_list(F.struct("i", "m"))).alias("means")
     )
-    imputed = rebuilt.select(
-        "target", "date", F.transform("cells", lambda c: c.getField("v")).alias("features"), "label"
+    joined = sets.join(per_target, "target", "left")
+    pairs = F.transform(
+        "features",
+        lambda x, i: F.struct(
+            F.coalesce(x, F.element_at(F.col("means"), i)).alias("v"),
+            F.element_at(F.col("means"), i).isNotNull().alias("keep"),
+        ),
     )
-    # Keep rows whose every element was dropped, with an empty array.
-    emptied = sets.join(imputed.select("target", "date"), ["target", "date"], "left_anti").select(
-        "target", "date", F.array().cast("array<double>").alias("features"), "label"
+    kept = F.transform(F.filter(pairs, lambda p: p.getField("keep")), lambda p: p.getField("v"))
+    return joined.select(
+        "target", "date", F.coalesce(kept, F.array().cast("array<double>")).alias("features"), "label"
     )
-    return imputed.unionByName(emptied)
 
 
 def with_split(sets: DataFrame, fraction: float = TEST_FRACTION, seed: int = SEED, by_time: bool = False) -> DataFrame:
@@ -90,67 +99,130 @@ def vote(a, b, c):
     )
 
 
-ENSEMBLE_SCHEMA = T.StructType(
-    [
-        T.StructField("target", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("label", T.StringType()),
-        T.StructField("svc", T.StringType()),
-        T.StructField("knn", T.StringType()),
-        T.StructField("forest", T.StringType()),
-    ]
-)
+def _matrix(rows: pd.DataFrame) -> np.ndarray:
+    width = len(rows["features"].iloc[0]) if len(rows) else 0
+    if width == 0:
+        return np.zeros((len(rows), 0))
+    return np.vstack([np.asarray(v, dtype=float) for v in rows["features"]])
+
+
+def _trainable(train: pd.DataFrame, test: pd.DataFrame, needs_classes: bool) -> bool:
+    if train.empty or test.empty:
+        return False
+    return not needs_classes or train["label"].nunique() >= 2
 
 
-def _ensemble_task(models: tuple[str, ...], seed: int):
+def _linear_knn_task(models: tuple[str, ...]):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({f.name: pd.Series([], dtype=object) for f in ENSEMBLE_SCHEMA.fields})
         pdf = pdf.sort_values("date", kind="stable")
-        train = pdf[~pdf["is_test"]]
-        test = pdf[pdf["is_test"]]
-        if train.empty or test.empty:
-            return empty
-        needs_classes = any(m in models for m in ("svc", "forest"))
-        if needs_classes and train["label"].nunique() < 2:
-            return empty
-
-        def matrix(rows: pd.DataFrame) -> np.ndarray:
-            width = len(rows["features"].iloc[0]) if len(rows) else 0
-            if width == 0:
-                return np.zeros((len(rows), 0))
-            return np.vstack([np.asarray(v, dtype=float) for v in rows["features"]])
-
-        x_train, x_test = matrix(train), matrix(test)
+        train, test = pdf[~pdf["is_test"]], pdf[pdf["is_test"]]
+        if not _trainable(train, test, "svc" in models):
+            return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in LINEAR_KNN_SCHEMA.fields})
+        x_train, x_test = _matrix(train), _matrix(test)
         y_train = train["label"].to_numpy(dtype=object).astype(str)
         out = {
             "target": test["target"].to_numpy(),
             "date": test["date"].to_numpy(),
             "label": test["label"].to_numpy(),
+            "svc": np.full(len(test), None, dtype=object),
+            "knn": np.full(len(test), None, dtype=object),
         }
-        for name in ("svc", "knn", "forest"):
-            out[name] = np.full(len(test), None, dtype=object)
         if "svc" in models:
             out["svc"] = fit_linear_svc(x_train, y_train).predict(x_test)
         if "knn" in models:
-            order = train["date"].to_numpy()
-            out["knn"] = knn_predict(x_train, y_train, order, x_test)
-        if "forest" in models:
-            forest = fit_forest(x_train, y_train, n_trees=100, seed=seed)
-            out["forest"] = forest.predict(x_test)
+            out["knn"] = knn_predict(x_train, y_train, train["date"].to_numpy(), x_test)
         return pd.DataFrame(out)
 
     return run
 
 
+LINEAR_KNN_SCHEMA = T.StructType(
+    [
+        T.StructField("target", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("svc", T.StringType()),
+        T.StructField("knn", T.StringType()),
+    ]
+)
+
+TREE_SHARES_SCHEMA = T.StructType(
+    [
+        T.StructField("target", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("label", T.StringType()),
+        *[T.StructField(f"s_{c}", T.DoubleType()) for c in CLASSES],
+    ]
+)
+
+
+def _tree_chunk_task(trees_per_chunk: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date", kind="stable")
+        train, test = pdf[~pdf["is_test"]], pdf[pdf["is_test"]]
+        if not _trainable(train, test, True):
+            return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in TREE_SHARES_SCHEMA.fields})
+        seed = int(pdf["seed"].iloc[0]) & 0x7FFFFFFFFFFFFFFF
+        classes = np.array(CLASSES)
+        forest = fit_forest(
+            _matrix(train), train["label"].to_numpy(dtype=object).astype(str),
+            n_trees=trees_per_chunk, seed=seed, classes=classes,
+        )
+        shares = forest.predict_proba(_matrix(test)) * trees_per_chunk
+        out = {"target": test["target"].to_numpy(), "date": test["date"].to_numpy(), "label": test["label"].to_numpy()}
+        for i, c in enumerate(CLASSES):
+            out[f"s_{c}"] = shares[:, i]
+        return pd.DataFrame(out)
+
+    return run
+
+
+def forest_votes(split_sets: DataFrame, seed: int = SEED, n_trees: int = N_TREES, chunks: int = TREE_CHUNKS) -> DataFrame:
+    """Per target: a ``n_trees`` forest's class for each test row.
+
+    The trees are grown in ``chunks`` independent tasks, each on a copy of
+    the target's rows with its own seed; a forest's class shares are the
+    mean over its trees, so summing the chunks' shares gives the forest's.
+    The class of highest share wins, ties to the alphabetically first.
+    """
+    per_chunk = max(1, n_trees // chunks)
+    chunks = max(1, n_trees // per_chunk)
+    copies = split_sets.select("*", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"))
+    copies = copies.withColumn("seed", F.xxhash64(F.lit(seed), F.col("target"), F.col("chunk")))
+    shares = spread_by(copies, "target", "chunk").groupBy("target", "chunk").applyInPandas(
+        _tree_chunk_task(per_chunk), TREE_SHARES_SCHEMA
+    )
+    totals = shares.groupBy("target", "date", "label").agg(*[F.sum(f"s_{c}").alias(f"s_{c}") for c in CLASSES])
+    best = F.greatest(*[F.col(f"s_{c}") for c in CLASSES])
+    choice = F.coalesce(*[F.when(F.col(f"s_{c}") == best, F.lit(c)) for c in CLASSES])
+    return totals.select("target", "date", "label", choice.alias("forest"))
+
+
 def ensemble_predictions(split_sets: DataFrame, models: tuple[str, ...] = MODELS, seed: int = SEED) -> DataFrame:
     """Per target: fit ``models`` on training rows, predict the test rows.
 
     Returns (target, date, label, svc, knn, forest); models not asked for
     are NULL. A target that cannot be trained (no training rows, or one
     class for a model that needs two) gives no rows and never fails the
-    others.
+    others. The linear model and the neighbours run in one task per target;
+    the forest's trees are spread over several tasks.
     """
-    return split_sets.groupBy("target").applyInPandas(_ensemble_task(models, seed), ENSEMBLE_SCHEMA)
+    parts = []
+    if "svc" in models or "knn" in models:
+        parts.append(
+            spread_by(split_sets, "target").groupBy("target").applyInPandas(
+                _linear_knn_task(models), LINEAR_KNN_SCHEMA
+            )
+        )
+    if "forest" in models:
+        parts.append(forest_votes(split_sets, seed))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.join(p, ["target", "date", "label"])
+    for name in MODELS:
+        if name not in out.columns:
+            out = out.withColumn(name, F.lit(None).cast("string"))
+    return out.select("target", "date", "label", *MODELS)
 
 
 def with_vote(predictions: DataFrame) -> DataFrame:

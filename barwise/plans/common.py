@@ -30,3 +30,13 @@ def universe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars of symbols listed by some index."""
     return universe.listed_bars(bar_values(spark, data_dir), universe_rows(spark, data_dir))
+
+
+def listed_bars_checkpointed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed bars written once to the checkpoint folder.
+
+    Panel jobs read these rows several times (panel bounds, grid, returns);
+    a reliable checkpoint computes them once, cuts the lineage back to the
+    feed, and survives the loss of the executors that computed them.
+    """
+    return listed_bars(spark, data_dir).checkpoint()

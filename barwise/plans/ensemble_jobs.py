@@ -24,7 +24,7 @@ def _targets(spark: SparkSession, data_dir: str, listed: DataFrame, n: int) -> D
 
 def training_sets(spark: SparkSession, data_dir: str, n_targets: int = N_TARGETS) -> DataFrame:
     """(target, date, features, label) for the first ``n_targets`` panel symbols."""
-    listed = common.listed_bars(spark, data_dir)
+    listed = common.listed_bars_checkpointed(spark, data_dir)
     vectors = ensemble.feature_vectors(panel.return_panel(listed))
     labelled = labels.buy_sell_hold(labels.horizon_returns(listed.select("symbol", "date", "adjclose")))
     targets = _targets(spark, data_dir, listed, n_targets)
