@@ -14,16 +14,23 @@ from pyspark.sql import DataFrame
 
 
 def task_slots(df: DataFrame) -> int:
-    """The number of tasks the cluster runs at once (at least the shuffle width)."""
+    """Partitions for grouped model work: four per task slot of the cluster.
+
+    The count differs from the session's shuffle width on purpose: an
+    upstream shuffle on the same key with the same count would make the
+    repartition look redundant, and the optimizer would drop it together
+    with its protection against coalescing.
+    """
     spark = df.sparkSession
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     try:
         slots = spark.sparkContext.defaultParallelism
     except Exception:  # sessions without a local SparkContext
         slots = shuffle
-    return max(slots, min(shuffle, slots * 4))
+    n = 4 * slots
+    return n + 1 if n == shuffle else n
 
 
 def spread_by(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` by ``keys`` into one partition per task slot or more."""
+    """Hash-partition ``df`` by ``keys`` into several partitions per task slot."""
     return df.repartition(task_slots(df), *keys)

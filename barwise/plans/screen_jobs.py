@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from barwise.operators import per_symbol, screen, splits, universe
 from barwise.plans import common
-from barwise.schemas import SIGNAL_REPORT
+from barwise.schemas import SIGNAL_REPORT, UNIVERSE
 from barwise.session import fresh_dir
+from barwise.sources import bars_table
 
 AS_OF = screen.AS_OF
 LOOKBACK_DAYS = screen.LOOKBACK_DAYS
@@ -137,18 +138,45 @@ def signal_report(scores: DataFrame) -> DataFrame:
     )
 
 
-def predict_stocks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def store_inputs(spark: SparkSession, data_dir: str, root: str) -> tuple[str, str]:
+    """Write the bars table and the universe table the screen reads."""
+    bars_root = f"{root}/bars"
+    bars_table.write_bars(spark, bars_root, common.bars(spark, data_dir))
+    universe_path = f"{root}/universe"
+    common.universe_rows(spark, data_dir).write.mode("overwrite").option("header", True).csv(universe_path)
+    return bars_root, universe_path
+
+
+def predict_stocks(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    bars_root: str | None = None,
+    universe_path: str | None = None,
+    as_of: dt.date = AS_OF,
+    lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
     """The whole screen over the first 500 symbols of each index.
 
-    Writes the status table and overwrites the report, also when no symbol
-    is accepted. Only symbols that pass the model-free screen are trained:
-    a symbol's forest depends on its own rows alone, so skipping the others
-    changes no report row.
+    Reads the stored bars table and universe table (building both from the
+    landed tables when no location is given), writes the status table and
+    overwrites the report, also when no symbol is accepted. Only symbols
+    that pass the model-free screen are trained: a symbol's forest depends
+    on its own rows alone, so skipping the others changes no report row.
     """
     root = out or fresh_dir(spark, "screen")
-    window = window_rows(spark, data_dir).persist()
+    if bars_root is None or universe_path is None:
+        bars_root, universe_path = store_inputs(spark, data_dir, root)
+    stored = bars_table.read_bars(spark, bars_root).select(
+        "symbol", "date", "open", "high", "low", "close", "adjclose", "volume"
+    )
+    listed = universe.listed_symbols(
+        universe.universe_head(spark.read.schema(UNIVERSE).option("header", True).csv(universe_path))
+    )
+    window = screen.window_features(stored, as_of, lookback_days).persist()
     try:
-        status = _status(spark, data_dir, window)
+        trainable = screen.drop_incomplete(window)
+        status = screen.symbol_status(listed, window, trainable, screen.scoring_rows(window))
         status.write.mode("overwrite").parquet(f"{root}/symbol_status")
         status = spark.read.schema(status.schema).parquet(f"{root}/symbol_status")
         passing = screen.sma_screen(screen.scoring_rows(window)).filter("passes_screen").select("symbol")

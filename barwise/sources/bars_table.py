@@ -47,13 +47,16 @@ def current_snapshot(spark: SparkSession, root: str) -> tuple[int, str] | None:
 
 
 def _layout(bars: DataFrame) -> DataFrame:
-    """Range-partition on (symbol, date) before a symbol-partitioned write.
-
-    Range partitioning keeps each task on a contiguous run of symbols, so a
-    task writes few files, and it splits a very large symbol across several
-    tasks by date instead of handing it to one.
+    """Hash-partition on symbol and sort by date before a symbol-partitioned write.
+
+    Each symbol lands in one task, so each symbol folder gets one file whose
+    rows run in date order (tight min/max statistics for date filters). A
+    symbol holds at most one row per calendar date, so no task is handed an
+    outsized symbol, however skewed the feed was. Hash partitioning needs no
+    sampling pass, unlike range partitioning, which would compute the input
+    twice.
     """
-    return bars.repartitionByRange("symbol", "date").sortWithinPartitions("symbol", "date")
+    return bars.repartition("symbol").sortWithinPartitions("symbol", "date")
 
 
 def _commit(spark: SparkSession, root: str, snapshot: str, previous: int | None) -> None:

@@ -111,3 +111,19 @@ def test_ensemble_skips_untrainable_target(spark):
     assert {r.target for r in out} == {"T1"}
     assert len(out) == 5
     assert all(r.vote in ("buy", "sell") for r in out)
+
+
+def test_report_rows_pass_the_screen(spark, small_dir):
+    from barwise.plans import screen_jobs
+    from barwise.schemas import SIGNAL_REPORT
+
+    report = screen_jobs.predict_stocks(spark, small_dir)
+    assert report.schema == SIGNAL_REPORT
+    flags = {r.symbol: r for r in screen_jobs.screen_flags(spark, small_dir).collect()}
+    for row in report.collect():
+        assert flags[row.symbol].passes_screen
+        assert row.Is_Above_SMA20 and row.Confidence > 0.5 and row.Prediction == "Buy"
+        assert abs(row.Distance_to_SMA20 - abs(row.Current_Price - row.SMA20)) < 1e-9
+    scores = screen_jobs.symbol_scores(spark, small_dir).collect()
+    assert all(r.status == "ok" for r in scores)
+    assert all(r.confidence is None or (r.prediction == 1) == (r.confidence > 0.5) for r in scores)
