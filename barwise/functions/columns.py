@@ -54,3 +54,14 @@ def ieee_relative_change(later: Column, base: Column) -> Column:
         .when(diff < 0, F.lit(float("-inf")))
         .otherwise(F.lit(float("nan")))
     )
+
+
+def replace_infinite(c: Column, value: Column | None = None) -> Column:
+    """+/-Infinity becomes ``value`` (NULL by default); other values pass through."""
+    fill = value if value is not None else F.lit(None).cast("double")
+    return F.when(F.abs(c) == F.lit(float("inf")), fill).otherwise(c)
+
+
+def date_number(c: Column) -> Column:
+    """Days since 1970-01-01 as a double, the x-axis unit of date charts."""
+    return F.unix_date(c).cast("double")

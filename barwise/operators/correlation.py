@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barwise.operators.grouping import spread_by, task_slots
+
 BLOCK_SIZE = 128
 
 PAIR_SCHEMA = T.StructType(
@@ -119,7 +121,11 @@ def correlation_pairs(
     """
     symbols = panel.select("symbol").distinct()
     n_symbols = symbols.count()
+    # Enough blocks that every symbol block stays under block_size and the
+    # block pairs give every task slot some work.
     n_blocks = max(1, math.ceil(n_symbols / block_size))
+    while n_blocks * (n_blocks + 1) // 2 < task_slots(panel) // 4 and n_blocks * 8 < n_symbols:
+        n_blocks += 1
     t = F.col(time)
     if not isinstance(panel.schema[time].dataType, T.NumericType):
         t = F.unix_date(t)
@@ -143,4 +149,4 @@ def correlation_pairs(
         F.least("blk", "other").alias("bi"),
         F.greatest("blk", "other").alias("bj"),
     )
-    return routed.groupBy("bi", "bj").applyInPandas(_block_pair_correlations, PAIR_SCHEMA)
+    return spread_by(routed, "bi", "bj").groupBy("bi", "bj").applyInPandas(_block_pair_correlations, PAIR_SCHEMA)

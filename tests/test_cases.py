@@ -235,3 +235,14 @@ def test_screen_window_warm_up_and_scoring_row(spark):
     assert dates == [D0 + dt.timedelta(days=i) for i in range(49, 55)]
     assert screen.scoring_rows(feats).first()["date"] == D0 + dt.timedelta(days=59)
     assert screen.last_labelled_rows(trainable).first()["date"] == D0 + dt.timedelta(days=54)
+
+
+def test_infinities_and_date_numbers(spark):
+    from barwise.functions.columns import date_number, replace_infinite
+
+    df = spark.createDataFrame([(float("inf"), dt.date(1970, 1, 3)), (-float("inf"), D0), (1.5, D0)], "x double, d date")
+    out = df.select(
+        replace_infinite(F.col("x")).alias("a"), replace_infinite(F.col("x"), F.lit(0.0)).alias("b"), date_number(F.col("d")).alias("n")
+    ).collect()
+    assert [(r.a, r.b) for r in out] == [(None, 0.0), (None, 0.0), (1.5, 1.5)]
+    assert out[0].n == 2.0
