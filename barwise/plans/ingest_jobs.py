@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators import ingest, merge
+from barwise.operators import ingest, merge, sessions
 from barwise.plans import common
 from barwise.session import fresh_dir
 from barwise.sources import bars_table, csv_layouts, tables
@@ -74,3 +74,8 @@ def csv_layout_a(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_layout_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars through layout B (oldest first, blank date header) and back."""
     return csv_layout_round_trip(spark, data_dir, "B")
+
+
+def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: exchange sessions without a bar, the longest such run, off-session bars."""
+    return sessions.session_coverage(common.bar_values(spark, data_dir), tables.read_exchanges(spark, data_dir))

@@ -68,6 +68,7 @@ QUERY_FILES: dict[str, str] = {
     "featuresets": "featuresets",
     "mean_impute": "mean_impute",
     "knn": "knn",
+    "session_gaps": "session_gaps",
 }
 
 

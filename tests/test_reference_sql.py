@@ -59,13 +59,14 @@ JOBS = {
     "featuresets": ensemble_jobs.training_sets,
     "mean_impute": ensemble_jobs.imputed_sets,
     "knn": ensemble_jobs.nearest_neighbour_predictions,
+    "session_gaps": ingest_jobs.session_gaps,
 }
 
 # Jobs whose input handling (dirty rows, repeats, payload errors) the odd
 # tables exercise; they also run there.
 ODD_TOO = {
     "bars", "feed_quality", "deliveries", "constituents", "universe", "skipped_symbols",
-    "resample_ohlc", "features", "correlation_matrix", "symbol_status", "mean_impute",
+    "resample_ohlc", "features", "session_gaps", "correlation_matrix", "symbol_status", "mean_impute",
 }
 
 
