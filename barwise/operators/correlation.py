@@ -68,10 +68,12 @@ def pair_statistics(
     sxy = (da * db).sum(axis=0)
     sxx = (da * da).sum(axis=0)
     syy = (db * db).sum(axis=0)
-    a_const = np.where(shared, xa[:, None], -np.inf).max(axis=0) == np.where(
+    a_const = np.where(shared, xa[:, None], -np.inf).max(axis=0, initial=-np.inf) == np.where(
         shared, xa[:, None], np.inf
-    ).min(axis=0)
-    b_const = np.where(shared, xb, -np.inf).max(axis=0) == np.where(shared, xb, np.inf).min(axis=0)
+    ).min(axis=0, initial=np.inf)
+    b_const = np.where(shared, xb, -np.inf).max(axis=0, initial=-np.inf) == np.where(
+        shared, xb, np.inf
+    ).min(axis=0, initial=np.inf)
     valid = (n >= 2) & ~a_const & ~b_const & (sxx > 0) & (syy > 0)
     with np.errstate(invalid="ignore", divide="ignore"):
         corr = np.where(valid, sxy / np.sqrt(np.where(valid, sxx * syy, 1.0)), np.nan)

@@ -83,63 +83,56 @@ def deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
-def feed_quality(feed: DataFrame, bars: DataFrame) -> DataFrame:
+def feed_quality(feed: DataFrame) -> DataFrame:
     """Per symbol: how repetitive and dirty its deliveries are.
 
     ``duplicate_rows`` counts rows equal to another in every column (NULL
     equal to NULL, NaN equal to NaN), ``revised_dates`` the dates delivered
     with two or more different value tuples, ``missing_close`` the dates
-    whose current bar has no close, and ``ticker_mismatch`` the deliveries
-    whose ticker is not exactly the symbol (a NULL ticker counts).
+    whose current bar (latest delivery) has no close, and
+    ``ticker_mismatch`` the deliveries whose ticker is not exactly the
+    symbol (a NULL ticker counts).
 
-    Two aggregation levels keep every group small: rows collapse first to
-    distinct rows per (symbol, date), then to per-symbol counts.
+    The feed is scanned and shuffled once, into its distinct rows with their
+    copy counts; every figure is then an aggregate of those rows, by
+    (symbol, date), by (symbol, delivery) and finally by symbol.
     """
     symbol = symbol_from_path(F.col("source_file"))
     # Raw values, NaN kept: grouping treats NULL = NULL and NaN = NaN.
     raw = feed.withColumn("symbol", symbol)
-
     row_cols = [c for c in raw.columns if c != "symbol"]
     distinct_rows = raw.groupBy("symbol", *row_cols).agg(F.count(F.lit(1)).alias("copies"))
+
+    current_close = F.max_by(nan_to_null(F.col("close")), delivery_rank())
     per_date = distinct_rows.groupBy("symbol", "date").agg(
         F.sum("copies").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct(F.struct(*[F.col(c) for c in VALUE_COLUMNS])).alias("n_tuples"),
+        current_close.alias("close"),
     )
-    # count_distinct drops rows whose struct is NULL; a struct of NULL
-    # fields is not NULL, so every value tuple, all-NULL included, counts.
     per_symbol = per_date.groupBy("symbol").agg(
         F.sum("raw_rows").alias("raw_rows"),
         (F.sum("raw_rows") - F.sum("distinct_rows")).alias("duplicate_rows"),
         F.count(F.lit(1)).alias("bar_dates"),
         F.count(F.when(F.col("n_tuples") >= 2, 1)).alias("revised_dates"),
+        F.count(F.when(F.col("close").isNull(), 1)).alias("missing_close"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
-
-    fetches = raw.groupBy("symbol", "fetch_id").agg(
+    fetches = distinct_rows.groupBy("symbol", "fetch_id").agg(
         F.bool_and(F.coalesce(F.col("ticker") == F.col("symbol"), F.lit(False))).alias("ticker_ok")
     )
     per_symbol_fetch = fetches.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count(F.when(~F.col("ticker_ok"), 1)).alias("ticker_mismatch"),
     )
-    missing = bars.groupBy("symbol").agg(
-        F.count(F.when(F.col("close").isNull(), 1)).alias("missing_close")
-    )
-    return (
-        per_symbol.join(per_symbol_fetch, "symbol")
-        .join(missing, "symbol", "left")
-        .select(
-            "symbol",
-            F.col("raw_rows").cast("bigint").alias("raw_rows"),
-            F.col("duplicate_rows").cast("bigint").alias("duplicate_rows"),
-            F.col("deliveries").cast("bigint").alias("deliveries"),
-            F.col("bar_dates").cast("bigint").alias("bar_dates"),
-            F.col("revised_dates").cast("bigint").alias("revised_dates"),
-            F.coalesce(F.col("missing_close"), F.lit(0)).cast("bigint").alias("missing_close"),
-            "first_date",
-            "last_date",
-            F.col("ticker_mismatch").cast("bigint").alias("ticker_mismatch"),
-        )
+    return per_symbol.join(per_symbol_fetch, "symbol").select(
+        "symbol",
+        *[
+            F.col(c).cast("bigint").alias(c)
+            for c in ("raw_rows", "duplicate_rows", "deliveries", "bar_dates", "revised_dates", "missing_close")
+        ],
+        "first_date",
+        "last_date",
+        F.col("ticker_mismatch").cast("bigint").alias("ticker_mismatch"),
     )

@@ -52,7 +52,7 @@ def feed_quality_report(spark: SparkSession, data_dir: str, out: str | None = No
     root = out or fresh_dir(spark, "bars")
     feed = tables.read_price_feed(spark, data_dir)
     bars_table.write_bars(spark, root, ingest.latest_bars(feed))
-    report = ingest.feed_quality(feed, bars_table.read_bars(spark, root))
+    report = ingest.feed_quality(feed)
     path = f"{root}/_feed_quality"
     report.write.mode("overwrite").parquet(path)
     return spark.read.schema(report.schema).parquet(path)
