@@ -36,7 +36,11 @@ def merge_feed_rows(spark: SparkSession, root: str, feed_rows: DataFrame) -> boo
     """
     batch_best = best_delivery(normalize_feed(feed_rows)).persist()
     try:
-        existing = bars_table.read_bars(spark, root)
+        # Only the batch's symbols can change. The semi-join on the partition
+        # column lets the scan of the stored snapshot skip every other
+        # symbol's folder, so a merge never shuffles the whole table.
+        batch_symbols = batch_best.select("symbol").distinct()
+        existing = bars_table.read_bars(spark, root).join(batch_symbols, "symbol", "left_semi")
         changed = improving_rows(existing, batch_best)
         touched = changed.select("symbol").distinct().persist()
         try:
