@@ -67,7 +67,9 @@ def deliveries(feed: DataFrame) -> DataFrame:
     symbol = symbol_from_path(F.col("source_file"))
     tickers = F.col("tickers")
     all_exact = F.forall(tickers, lambda t: t == symbol)
-    all_normalized = F.forall(tickers, lambda t: F.upper(F.trim(t)) == symbol)
+    all_normalized = F.forall(
+        tickers, lambda t: F.upper(F.regexp_replace(t, r"^\s+|\s+$", "")) == symbol
+    )
     status = (
         F.when((F.col("n_ticker") > 0) & all_exact, "match")
         .when(F.col("n_ticker") == 0, "missing")

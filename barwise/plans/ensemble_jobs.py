@@ -37,12 +37,14 @@ def imputed_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shuffled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ensemble.with_split(imputed_sets(spark, data_dir))
+    # The split sets feed several model branches; a reliable checkpoint
+    # computes them once and keeps model tasks from replaying the panel.
+    return ensemble.with_split(imputed_sets(spark, data_dir)).checkpoint()
 
 
 def nearest_neighbour_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """5-NN predictions for each target's latest quarter of rows."""
-    split = ensemble.with_split(imputed_sets(spark, data_dir), by_time=True)
+    split = ensemble.with_split(imputed_sets(spark, data_dir), by_time=True).checkpoint()
     preds = ensemble.ensemble_predictions(split, models=("knn",))
     return preds.select("target", "date", "label", F.col("knn").alias("prediction"))
 

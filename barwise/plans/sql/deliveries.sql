@@ -6,7 +6,7 @@ WITH r AS (
   SELECT fetch_id, min(source_file) AS source_file, min(symbol) AS symbol,
          count(ticker) AS n,
          count(ticker) FILTER (WHERE ticker = symbol) AS n_exact,
-         count(ticker) FILTER (WHERE upper(trim(ticker)) = symbol) AS n_norm
+         count(ticker) FILTER (WHERE upper(regexp_replace(ticker, '^\s+|\s+$', '', 'g')) = symbol) AS n_norm
   FROM r GROUP BY fetch_id
 )
 SELECT fetch_id, source_file, symbol,
