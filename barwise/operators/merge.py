@@ -40,7 +40,8 @@ def merge_feed_rows(spark: SparkSession, root: str, feed_rows: DataFrame) -> boo
         # column lets the scan of the stored snapshot skip every other
         # symbol's folder, so a merge never shuffles the whole table.
         batch_symbols = batch_best.select("symbol").distinct()
-        existing = bars_table.read_bars(spark, root).join(batch_symbols, "symbol", "left_semi")
+        version = bars_table.current_snapshot(spark, root)
+        existing = bars_table.read_bars(spark, root, version).join(batch_symbols, "symbol", "left_semi")
         changed = improving_rows(existing, batch_best)
         touched = changed.select("symbol").distinct().persist()
         try:
@@ -49,7 +50,7 @@ def merge_feed_rows(spark: SparkSession, root: str, feed_rows: DataFrame) -> boo
             stored = existing.join(touched, "symbol", "left_semi")
             batch = batch_best.join(touched, "symbol", "left_semi")
             merged = best_delivery(stored.unionByName(batch))
-            bars_table.replace_symbols(spark, root, merged, touched)
+            bars_table.replace_symbols(spark, root, merged, touched, version)
             return True
         finally:
             touched.unpersist()

@@ -85,24 +85,34 @@ def read_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
     )
 
 
-def read_bars(spark: SparkSession, root: str) -> DataFrame:
-    """The table's current rows; an empty frame for a table never written."""
-    current = current_snapshot(spark, root)
+def read_bars(spark: SparkSession, root: str, current: tuple[int, str] | None = None) -> DataFrame:
+    """The table's rows at ``current`` (default: the latest committed version).
+
+    A table never written reads as an empty frame.
+    """
+    if current is None:
+        current = current_snapshot(spark, root)
     if current is None:
         return spark.createDataFrame([], BARS)
     return read_snapshot(spark, current[1])
 
 
 def replace_symbols(
-    spark: SparkSession, root: str, rewritten: DataFrame, symbols: DataFrame
+    spark: SparkSession,
+    root: str,
+    rewritten: DataFrame,
+    symbols: DataFrame,
+    previous: tuple[int, str] | None = None,
 ) -> str | None:
     """Commit a snapshot where the listed symbols hold ``rewritten``'s rows.
 
-    Rows of all other symbols are carried over from the current snapshot
-    file by file, without a shuffle. ``symbols`` is a one-column frame of
-    the symbols being replaced. Returns the new snapshot folder.
+    Rows of all other symbols are carried over from the ``previous``
+    snapshot (by default the current one) file by file, without a shuffle.
+    ``symbols`` is a one-column frame of the symbols being replaced.
+    Returns the new snapshot folder.
     """
-    previous = current_snapshot(spark, root)
+    if previous is None:
+        previous = current_snapshot(spark, root)
     snapshot = f"{root}/snapshots/{uuid.uuid4().hex}"
     _layout(rewritten.select(*BARS.fieldNames())).write.partitionBy("symbol").parquet(snapshot)
     if previous is not None:
