@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from barwise.models.forest import fit_forest
 from barwise.models.linear import fit_linear_svc
 from barwise.models.neighbors import knn_predict
+from barwise.operators import labels
 from barwise.operators.grouping import spread_by
 from barwise.operators.splits import SEED
 
@@ -235,3 +236,38 @@ def target_accuracy(voted: DataFrame) -> DataFrame:
     return voted.groupBy(F.col("target").alias("symbol")).agg(
         F.avg((F.col("vote") == F.col("label")).cast("double")).alias("accuracy")
     )
+
+
+def zero_filled_featuresets(filled_panel: DataFrame, targets: DataFrame) -> DataFrame:
+    """Training sets built the literal way from a zero-filled price panel.
+
+    For each target: horizon returns of its zero-filled prices with IEEE
+    arithmetic (a zero price followed by a price is +Infinity), the label
+    from the next row's return only, and every row whose horizon returns
+    include an infinity dropped. The features of a kept row are every panel
+    symbol's price change from the previous *kept* row: a change from 0 to
+    a price (an infinity) becomes 0, while 0 to 0 and the first kept row
+    stay missing for the imputer. Dropped rows differ by target, so the
+    features do too.
+    """
+    target_cells = filled_panel.join(targets.select(F.col("symbol")), "symbol", "left_semi")
+    returns = labels.horizon_returns_ieee(target_cells)
+    finite = F.lit(True)
+    for c in labels.HORIZON_COLUMNS:
+        finite = finite & (F.abs(F.col(c)) != F.lit(float("inf")))
+    kept = returns.filter(finite).select(
+        F.col("symbol").alias("target"), "date", labels.first_horizon_label().alias("label")
+    )
+    cells = kept.join(filled_panel, "date")
+    prev = F.lag("adjclose").over(Window.partitionBy("target", "symbol").orderBy("date"))
+    change = (
+        F.when(prev.isNull(), F.lit(None).cast("double"))
+        .when(prev != 0, F.col("adjclose") / prev - F.lit(1.0))
+        .when(F.col("adjclose") == 0, F.lit(None).cast("double"))
+        .otherwise(F.lit(0.0))
+    )
+    changes = cells.select("target", "date", "label", "symbol", change.alias("ret"))
+    ordered = F.array_sort(F.collect_list(F.struct("symbol", "ret")))
+    return changes.groupBy("target", "date", "label").agg(
+        F.transform(ordered, lambda s: s.getField("ret")).alias("features")
+    ).select("target", "date", "features", "label")

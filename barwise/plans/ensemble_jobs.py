@@ -98,3 +98,17 @@ def mean_ensemble_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def accurate_targets(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Targets whose ensemble accuracy is strictly above ``threshold``."""
     return ensemble_accuracy(spark, data_dir).filter(F.col("accuracy") > threshold)
+
+
+def zero_filled_training_sets(spark: SparkSession, data_dir: str, n_targets: int = N_TARGETS) -> DataFrame:
+    """Training sets of the first targets built from the zero-filled price panel."""
+    listed = common.listed_bars_checkpointed(spark, data_dir)
+    filled = panel.zero_fill(panel.date_panel(listed))
+    targets = _targets(spark, data_dir, listed, n_targets)
+    return ensemble.zero_filled_featuresets(filled, targets)
+
+
+def zero_filled_ensemble_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ensemble accuracy per target on the zero-filled training sets."""
+    sets = ensemble.with_split(ensemble.mean_impute(zero_filled_training_sets(spark, data_dir))).checkpoint()
+    return ensemble.target_accuracy(ensemble.with_vote(ensemble.ensemble_predictions(sets)))

@@ -69,6 +69,7 @@ QUERY_FILES: dict[str, str] = {
     "mean_impute": "mean_impute",
     "knn": "knn",
     "session_gaps": "session_gaps",
+    "featuresets_zero_filled": "featuresets_zero_filled",
 }
 
 

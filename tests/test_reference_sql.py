@@ -60,6 +60,7 @@ JOBS = {
     "mean_impute": ensemble_jobs.imputed_sets,
     "knn": ensemble_jobs.nearest_neighbour_predictions,
     "session_gaps": ingest_jobs.session_gaps,
+    "featuresets_zero_filled": ensemble_jobs.zero_filled_training_sets,
 }
 
 # Jobs whose input handling (dirty rows, repeats, payload errors) the odd
