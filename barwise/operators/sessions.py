@@ -26,7 +26,13 @@ def with_exchange(bars: DataFrame, exchanges: DataFrame) -> DataFrame:
 
 
 def session_coverage(bars: DataFrame, exchanges: DataFrame) -> DataFrame:
-    """Per symbol: sessions in its range, bars, missing sessions and the longest gap."""
+    """Per symbol: sessions in its range, bars, missing sessions and the longest gap.
+
+    Sessions are marked present or missing; a running count of present
+    sessions numbers the runs, so consecutive missing sessions share the
+    number of the present session before them. Every aggregate after the
+    window is keyed by symbol and reuses its partitioning.
+    """
     keyed = with_exchange(bars.select("symbol", "date"), exchanges)
     spans = keyed.groupBy("symbol", "exchange_code").agg(
         F.min("date").alias("first_date"),
@@ -39,36 +45,30 @@ def session_coverage(bars: DataFrame, exchanges: DataFrame) -> DataFrame:
     )
     is_session = ~F.dayofweek("date").isin(1, 7) & ~F.array_contains(F.col("holidays"), F.col("date"))
     sessions = days.filter(is_session).select("symbol", "date")
-    w = Window.partitionBy("symbol").orderBy("date")
     present = keyed.select("symbol", "date", F.lit(True).alias("has_bar"))
-    marked = (
-        sessions.withColumn("n", F.row_number().over(w))
-        .join(present, ["symbol", "date"], "left")
-        .withColumn("missing", F.col("has_bar").isNull())
+    marked = sessions.join(present, ["symbol", "date"], "left").withColumn(
+        "missing", F.col("has_bar").isNull()
     )
-    # Consecutive missing sessions share n minus their rank among missing ones.
-    missing = marked.filter("missing").withColumn("run", F.col("n") - F.row_number().over(w))
-    runs = missing.groupBy("symbol", "run").agg(F.count(F.lit(1)).alias("length"))
-    per_symbol_runs = runs.groupBy("symbol").agg(
-        F.sum("length").alias("missing_sessions"), F.max("length").alias("longest_gap")
+    upto_here = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    run = F.sum(F.when(F.col("missing"), 0).otherwise(1)).over(upto_here)
+    per_run = marked.withColumn("run", run).groupBy("symbol", "run").agg(
+        F.count(F.when(F.col("missing"), 1)).alias("gap"),
+        F.count(F.when(~F.col("missing"), 1)).alias("present"),
     )
-    n_sessions = sessions.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_sessions"))
-    on_session = marked.filter(~F.col("missing")).groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("session_bars")
+    per_symbol = per_run.groupBy("symbol").agg(
+        (F.sum("gap") + F.sum("present")).alias("n_sessions"),
+        F.sum("present").alias("session_bars"),
+        F.sum("gap").alias("missing_sessions"),
+        F.max("gap").alias("longest_gap"),
     )
-    return (
-        spans.join(n_sessions, "symbol", "left")
-        .join(on_session, "symbol", "left")
-        .join(per_symbol_runs, "symbol", "left")
-        .select(
-            "symbol",
-            "exchange_code",
-            "first_date",
-            "last_date",
-            F.coalesce("n_sessions", F.lit(0)).cast("bigint").alias("n_sessions"),
-            F.col("n_bars").cast("bigint").alias("n_bars"),
-            F.coalesce("missing_sessions", F.lit(0)).cast("bigint").alias("missing_sessions"),
-            F.coalesce("longest_gap", F.lit(0)).cast("bigint").alias("longest_gap"),
-            (F.col("n_bars") - F.coalesce("session_bars", F.lit(0))).cast("bigint").alias("off_session_bars"),
-        )
+    return spans.join(per_symbol, "symbol", "left").select(
+        "symbol",
+        "exchange_code",
+        "first_date",
+        "last_date",
+        F.coalesce("n_sessions", F.lit(0)).cast("bigint").alias("n_sessions"),
+        F.col("n_bars").cast("bigint").alias("n_bars"),
+        F.coalesce("missing_sessions", F.lit(0)).cast("bigint").alias("missing_sessions"),
+        F.coalesce("longest_gap", F.lit(0)).cast("bigint").alias("longest_gap"),
+        (F.col("n_bars") - F.coalesce("session_bars", F.lit(0))).cast("bigint").alias("off_session_bars"),
     )
