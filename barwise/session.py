@@ -50,8 +50,3 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
-
-
-def run_id() -> str:
-    """A short random id naming one run's outputs."""
-    return uuid.uuid4().hex[:12]
