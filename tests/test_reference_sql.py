@@ -97,3 +97,12 @@ def test_layout_b_round_trip(spark, small_dir):
     got = ingest_jobs.csv_layout_b(spark, small_dir).collect()
     expected = duck(small_dir).execute(load("bar_values")).fetchall()
     assert sorted_rows(got) == sorted_rows(expected)
+
+
+def test_universe_table_has_symbol_header(spark, small_dir):
+    from barwise.session import fresh_dir
+
+    path = fresh_dir(spark, "test_universe")
+    universe_jobs.refresh_universe(spark, small_dir, out=path)
+    header = spark.read.text(path).first()["value"].split(",")
+    assert "symbol" in header and "position" in header

@@ -138,3 +138,18 @@ def test_layout_a_headers_are_trimmed(spark, tmp_path):
     )
     out = csv_layouts.read_layout_a(spark, str(folder.parent)).collect()
     assert [(r.symbol, r.date, r.close, r.volume) for r in out] == [("PAD.QS", dt.date(2024, 1, 2), 1.5, 7)]
+
+
+def test_failed_rewrite_leaves_previous_version(spark):
+    root = fresh_dir(spark, "test_atomic")
+    feed = feed_rows(spark, FEED)
+    bars_table.write_bars(spark, root, ingest.latest_bars(feed))
+    before = values(bars_table.read_bars(spark, root))
+    version = bars_table.current_snapshot(spark, root)
+    # A rewrite that fails while its tasks run, as a lost job would.
+    broken = ingest.latest_bars(feed).withColumn("close", F.raise_error(F.lit("made-up failure")).cast("double"))
+    symbols = broken.select("symbol").distinct()
+    with pytest.raises(Exception):
+        bars_table.replace_symbols(spark, root, broken, symbols)
+    assert bars_table.current_snapshot(spark, root) == version
+    assert values(bars_table.read_bars(spark, root)) == before
