@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from barwise.operators import per_symbol, screen, splits, universe
 from barwise.plans import common
-from barwise.schemas import SIGNAL_REPORT, UNIVERSE
+from barwise.schemas import SIGNAL_REPORT
 from barwise.session import fresh_dir
-from barwise.sources import bars_table
+from barwise.sources import bars_table, tables
 
 AS_OF = screen.AS_OF
 LOOKBACK_DAYS = screen.LOOKBACK_DAYS
@@ -155,14 +155,17 @@ def predict_stocks(
     universe_path: str | None = None,
     as_of: dt.date = AS_OF,
     lookback_days: int = LOOKBACK_DAYS,
+    skip_if_empty: bool = False,
 ) -> DataFrame:
     """The whole screen over the first 500 symbols of each index.
 
     Reads the stored bars table and universe table (building both from the
     landed tables when no location is given), writes the status table and
-    overwrites the report, also when no symbol is accepted. Only symbols
-    that pass the model-free screen are trained: a symbol's forest depends
-    on its own rows alone, so skipping the others changes no report row.
+    overwrites the report, also when no symbol is accepted; with
+    ``skip_if_empty`` an empty result leaves a previous report in place.
+    Only symbols that pass the model-free screen are trained: a symbol's
+    forest depends on its own rows alone, so skipping the others changes no
+    report row.
     """
     root = out or fresh_dir(spark, "screen")
     if bars_root is None or universe_path is None:
@@ -170,9 +173,7 @@ def predict_stocks(
     stored = bars_table.read_bars(spark, bars_root).select(
         "symbol", "date", "open", "high", "low", "close", "adjclose", "volume"
     )
-    listed = universe.listed_symbols(
-        universe.universe_head(spark.read.schema(UNIVERSE).option("header", True).csv(universe_path))
-    )
+    listed = universe.listed_symbols(universe.universe_head(tables.read_universe(spark, universe_path)))
     window = screen.window_features(stored, as_of, lookback_days).persist()
     try:
         trainable = screen.drop_incomplete(window)
@@ -180,8 +181,9 @@ def predict_stocks(
         status.write.mode("overwrite").parquet(f"{root}/symbol_status")
         status = spark.read.schema(status.schema).parquet(f"{root}/symbol_status")
         passing = screen.sma_screen(screen.scoring_rows(window)).filter("passes_screen").select("symbol")
-        report = signal_report(_scores(status, window, only=passing))
-        report.write.mode("overwrite").parquet(f"{root}/report")
+        report = signal_report(_scores(status, window, only=passing)).checkpoint()
+        if not (skip_if_empty and report.isEmpty()):
+            report.write.mode("overwrite").parquet(f"{root}/report")
     finally:
         window.unpersist()
-    return spark.read.schema(SIGNAL_REPORT).parquet(f"{root}/report")
+    return tables.read_parquet_or_empty(spark, f"{root}/report", SIGNAL_REPORT)

@@ -25,3 +25,31 @@ def read_index_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exchange reference table (code, ticker suffix, name, zone, holidays)."""
     return spark.read.schema(schemas.EXCHANGES).parquet(table_path(data_dir, "exchanges"))
+
+
+def read_universe(spark: SparkSession, path: str) -> DataFrame:
+    """A stored universe table (CSV with a header); a missing or empty one reads as empty.
+
+    A screen over a universe that was never written, or written empty,
+    then screens nothing instead of failing.
+    """
+    try:
+        rows = spark.read.schema(schemas.UNIVERSE).option("header", True).csv(path)
+        rows.limit(1).collect()
+        return rows
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], schemas.UNIVERSE)
+        raise
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table with an explicit schema; an empty frame when it was never written."""
+    try:
+        rows = spark.read.schema(schema).parquet(path)
+        rows.limit(1).collect()
+        return rows
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise

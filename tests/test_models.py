@@ -127,3 +127,28 @@ def test_report_rows_pass_the_screen(spark, small_dir):
     scores = screen_jobs.symbol_scores(spark, small_dir).collect()
     assert all(r.status == "ok" for r in scores)
     assert all(r.confidence is None or (r.prediction == 1) == (r.confidence > 0.5) for r in scores)
+
+
+def test_empty_report_is_written_or_kept(spark, small_dir):
+    import datetime as dt
+
+    from barwise.plans import screen_jobs
+    from barwise.schemas import SIGNAL_REPORT
+    from barwise.session import fresh_dir
+
+    out = fresh_dir(spark, "test_report")
+    # A made-up earlier report row; a window before any bar accepts no symbol.
+    old = spark.createDataFrame([("OLD.QS", 0.5, "Buy", 0.6, 10.0, 9.95, True, 0.05, "2020-01-02")], SIGNAL_REPORT)
+    old.write.parquet(f"{out}/report")
+    early = dt.date(2000, 1, 1)
+    kept = screen_jobs.predict_stocks(spark, small_dir, out=out, as_of=early, skip_if_empty=True)
+    assert [r.symbol for r in kept.collect()] == ["OLD.QS"]
+    replaced = screen_jobs.predict_stocks(spark, small_dir, out=out, as_of=early)
+    assert replaced.count() == 0 and replaced.schema == SIGNAL_REPORT
+
+
+def test_missing_universe_reads_empty(spark):
+    from barwise.session import fresh_dir
+    from barwise.sources import tables
+
+    assert tables.read_universe(spark, fresh_dir(spark, "no_universe")).count() == 0
