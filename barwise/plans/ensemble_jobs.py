@@ -112,3 +112,13 @@ def zero_filled_ensemble_accuracy(spark: SparkSession, data_dir: str) -> DataFra
     """Ensemble accuracy per target on the zero-filled training sets."""
     sets = ensemble.with_split(ensemble.mean_impute(zero_filled_training_sets(spark, data_dir))).checkpoint()
     return ensemble.target_accuracy(ensemble.with_vote(ensemble.ensemble_predictions(sets)))
+
+
+def time_split_ensemble_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ensemble accuracy per target when each target's newest quarter is the test set.
+
+    Training only on earlier dates keeps overlapping seven-bar labels of
+    the test period out of the training rows.
+    """
+    sets = ensemble.with_split(imputed_sets(spark, data_dir), by_time=True).checkpoint()
+    return ensemble.target_accuracy(ensemble.with_vote(ensemble.ensemble_predictions(sets)))

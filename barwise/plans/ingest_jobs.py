@@ -79,3 +79,18 @@ def csv_layout_b(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: exchange sessions without a bar, the longest such run, off-session bars."""
     return sessions.session_coverage(common.bar_values(spark, data_dir), tables.read_exchanges(spark, data_dir))
+
+
+BARS_AS_OF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def bars_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = BARS_AS_OF) -> DataFrame:
+    """The bars table as the provider showed it at ``as_of``.
+
+    Only deliveries fetched at or before ``as_of`` compete, so a backtest
+    sees the prices (and adjustments) that were known then. The bound is a
+    plain comparison on ``fetched_at`` and reaches the feed scan as a pushed
+    filter.
+    """
+    feed = tables.read_price_feed(spark, data_dir).filter(F.col("fetched_at") <= F.lit(as_of))
+    return ingest.latest_bars(feed)

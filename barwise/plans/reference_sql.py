@@ -70,6 +70,7 @@ QUERY_FILES: dict[str, str] = {
     "knn": "knn",
     "session_gaps": "session_gaps",
     "featuresets_zero_filled": "featuresets_zero_filled",
+    "bars_as_of": "bars_as_of",
 }
 
 

@@ -40,3 +40,10 @@ def test_ingest_aggregates_partially_before_the_shuffle(spark, small_dir):
     text = plan(ingest.latest_bars(tables.read_price_feed(spark, small_dir)))
     assert text.count("partial_max_by") == 1
     assert text.count("Exchange") == 1
+
+
+def test_fetch_time_bound_reaches_the_feed_scan(spark, small_dir):
+    from barwise.plans import ingest_jobs
+
+    text = plan(ingest_jobs.bars_as_of(spark, small_dir))
+    assert "LessThanOrEqual(fetched_at," in text

@@ -61,6 +61,7 @@ JOBS = {
     "knn": ensemble_jobs.nearest_neighbour_predictions,
     "session_gaps": ingest_jobs.session_gaps,
     "featuresets_zero_filled": ensemble_jobs.zero_filled_training_sets,
+    "bars_as_of": ingest_jobs.bars_as_of,
 }
 
 # Jobs whose input handling (dirty rows, repeats, payload errors) the odd
