@@ -54,16 +54,19 @@ def featuresets(vectors: DataFrame, labelled: DataFrame, targets: DataFrame) ->
     )
 
 
-def mean_impute(sets: DataFrame) -> DataFrame:
+def mean_impute(sets: DataFrame, fit_on: str | None = None) -> DataFrame:
     """Fill NULL elements with the element's mean over the target's rows.
 
-    Elements with no value in any of the target's rows are removed, so the
-    arrays shrink but keep their order. Means come from one aggregate per
+    With ``fit_on`` (a boolean column), only rows where it is true give the
+    means, e.g. training rows, so test rows never shape the fill values.
+    Elements with no value in any of those rows are removed, so the arrays
+    shrink but keep their order. Means come from one aggregate per
     (target, element); they are gathered into one small map per target,
     joined back by target, and applied with array functions, so the rows
     themselves are never exploded and regrouped.
     """
-    cells = sets.select("target", F.posexplode("features").alias("i", "x"))
+    fitting = sets if fit_on is None else sets.filter(F.col(fit_on))
+    cells = fitting.select("target", F.posexplode("features").alias("i", "x"))
     means = cells.groupBy("target", "i").agg(F.avg("x").alias("m"))
     per_target = means.groupBy("target").agg(
         F.map_from_entries(F.collect_list(F.struct("i", "m"))).alias("means")
@@ -77,8 +80,9 @@ def mean_impute(sets: DataFrame) -> DataFrame:
         ),
     )
     kept = F.transform(F.filter(pairs, lambda p: p.getField("keep")), lambda p: p.getField("v"))
+    others = [c for c in sets.columns if c not in ("target", "date", "features", "label")]
     return joined.select(
-        "target", "date", F.coalesce(kept, F.array().cast("array<double>")).alias("features"), "label"
+        "target", "date", F.coalesce(kept, F.array().cast("array<double>")).alias("features"), "label", *others
     )
 
 

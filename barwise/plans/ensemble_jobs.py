@@ -122,3 +122,11 @@ def time_split_ensemble_accuracy(spark: SparkSession, data_dir: str) -> DataFram
     """
     sets = ensemble.with_split(imputed_sets(spark, data_dir), by_time=True).checkpoint()
     return ensemble.target_accuracy(ensemble.with_vote(ensemble.ensemble_predictions(sets)))
+
+
+def train_imputed_ensemble_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ensemble accuracy per target with missing features filled from training rows only."""
+    split = ensemble.with_split(training_sets(spark, data_dir))
+    split = split.withColumn("is_train", ~F.col("is_test"))
+    sets = ensemble.mean_impute(split, fit_on="is_train").drop("is_train").checkpoint()
+    return ensemble.target_accuracy(ensemble.with_vote(ensemble.ensemble_predictions(sets)))

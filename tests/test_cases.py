@@ -246,3 +246,11 @@ def test_infinities_and_date_numbers(spark):
     ).collect()
     assert [(r.a, r.b) for r in out] == [(None, 0.0), (None, 0.0), (1.5, 1.5)]
     assert out[0].n == 2.0
+
+
+def test_mean_impute_fitted_on_training_rows(spark):
+    rows = [("T", D0, [1.0], "buy", True), ("T", D0 + dt.timedelta(1), [None], "hold", True),
+            ("T", D0 + dt.timedelta(2), [9.0], "sell", False)]
+    df = spark.createDataFrame(rows, "target string, date date, features array<double>, label string, fit boolean")
+    out = ensemble.mean_impute(df, fit_on="fit").orderBy("date").collect()
+    assert [r.features for r in out] == [[1.0], [1.0], [9.0]]
