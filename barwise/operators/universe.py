@@ -8,7 +8,7 @@ the provider's weight order and is kept as ``position``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.schemas import CONSTITUENT_BODY
@@ -43,15 +43,17 @@ def constituents(payloads: DataFrame) -> DataFrame:
 def current_lists(payloads: DataFrame) -> DataFrame:
     """Per index, the latest good payload (status 200 with a data array).
 
-    Ties in ``fetched_at`` go to the larger ``payload_id``. Only the small
-    (index, rank, id) projection is aggregated; the winning arrays are then
-    picked by a semi-join on the payload id.
+    Ties in ``fetched_at`` go to the larger ``payload_id``. Each body is
+    parsed once; the raw text is dropped before the rows are grouped by
+    index, and the pick is a top-1 per index (planned as a group limit).
     """
-    good = parsed_payloads(payloads).filter((F.col("status") == 200) & F.col("data").isNotNull())
-    winners = good.groupBy("index_name").agg(
-        F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id")
+    good = (
+        parsed_payloads(payloads)
+        .filter((F.col("status") == 200) & F.col("data").isNotNull())
+        .drop("body")
     )
-    return good.join(winners, ["index_name", "payload_id"], "left_semi")
+    newest = Window.partitionBy("index_name").orderBy(F.col("fetched_at").desc(), F.col("payload_id").desc())
+    return good.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def universe(payloads: DataFrame, exchanges: DataFrame) -> DataFrame:
