@@ -7,6 +7,7 @@ read whole texts; a null text counts as an empty one.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,6 +19,9 @@ import xxhash
 #: Bytes of text that a task works on at a time; one longer text is a slice of its own.
 SLICE_BYTES = 16 << 20
 
+#: The words that ``split_words`` finds with ``letters_only``, as a pattern for single texts.
+LETTER_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _LETTERS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in _LOWER)
 
@@ -92,3 +96,17 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of ``values[bounds[i]:bounds[i + 1]]`` for every i, 0 for an empty run."""
     sums = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values)])
     return sums[bounds[1:]] - sums[bounds[:-1]]
+
+
+def without(text: str, spans: list[tuple[int, int]]) -> str:
+    """A text without the given stretches of characters, which ascend and do not overlap.
+
+    Of the white space around a stretch only what stood before it stays.
+    """
+    kept, start = [], 0
+    for a, b in spans:
+        kept.append(text[start:a])
+        start = b
+        while start < len(text) and text[start] in " \t\n\r\v\f" and (not a or text[a - 1].isspace()):
+            start += 1
+    return "".join([*kept, text[start:]])

@@ -12,7 +12,6 @@ the document's score.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -50,8 +49,6 @@ OTHER_WORDS = -0.5
 #: Chance of a segment in a clean document below which it is reported as a passage.
 PASSAGE_CHANCE = 0.05
 
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-
 
 class Lexicon(NamedTuple):
     """Toxic words and beginnings (marked by a final ``*``), and the clean documents' statistics."""
@@ -214,7 +211,7 @@ def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
                 alone = [(a, b, chance([s], len(weight), known.decay)) for a, b, s in segments]
                 alone = [x for x in alone if x[2] <= PASSAGE_CHANCE]
                 if alone:
-                    spans = [m.span() for m in _WORD.finditer(column[i].as_py())]
+                    spans = [m.span() for m in texts.LETTER_WORD.finditer(column[i].as_py())]
                     passages[i] = [
                         {"start": spans[a][0], "end": spans[b - 1][1], "chance": c} for a, b, c in alone
                     ]
