@@ -221,6 +221,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
     return kept.mapInArrow(run, type(added)([*kept.schema.fields, *added.fields]))
 
 
+def remove_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Take every stretch that ``find_leaks`` finds out of ``text``; rows and columns stay as they are."""
+    found = find_leaks(docs, benchmark, window).drop("n_words", "n_hit", "items")
+    fields = [f for f in found.schema.fields if f.name != "spans"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cleaned = texts.to_list(batch.column("text"))
+            leaking = pc.greater(pc.list_value_length(batch.column("spans")), 0)
+            for i in np.flatnonzero(leaking.to_numpy(zero_copy_only=False)).tolist():
+                spans = [(s["start"], s["end"]) for s in batch.column("spans")[i].as_py()]
+                cleaned[i] = texts.without(cleaned[i], spans)
+            columns = [pa.array(cleaned, pa.string()) if f.name == "text" else batch.column(f.name) for f in fields]
+            yield pa.RecordBatch.from_arrays(columns, [f.name for f in fields])
+
+    return found.mapInArrow(run, type(found.schema)(fields))
+
+
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document shares with the benchmark."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
