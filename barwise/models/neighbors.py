@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 K = 5
+FEATURE_BLOCK = 128
 
 
 def knn_predict(
@@ -20,7 +21,8 @@ def knn_predict(
     Ties in distance go to the training row earliest in ``train_order``;
     a tie in votes goes to the alphabetically first label. With fewer than
     ``k`` training rows all of them vote. Test rows are processed in
-    chunks, so memory stays at ``chunk x n_train x n_features``.
+    chunks and squares summed over blocks of features, so memory stays at
+    ``chunk x n_train x FEATURE_BLOCK`` however many features there are.
     """
     train_x = np.asarray(train_x, dtype=float)
     test_x = np.asarray(test_x, dtype=float)
@@ -30,8 +32,11 @@ def knn_predict(
     out = np.empty(len(test_x), dtype=object)
     for start in range(0, len(test_x), chunk):
         block = test_x[start : start + chunk]
-        diff = block[:, None, :] - train_x[None, :, :]
-        dist = np.sqrt(np.sum(diff * diff, axis=2))
+        squares = np.zeros((len(block), len(train_x)))
+        for f in range(0, train_x.shape[1], FEATURE_BLOCK):
+            diff = block[:, None, f : f + FEATURE_BLOCK] - train_x[None, :, f : f + FEATURE_BLOCK]
+            squares += np.sum(diff * diff, axis=2)
+        dist = np.sqrt(squares)
         for i, row in enumerate(dist):
             nearest = np.lexsort((rank, row))[:kk]
             votes = np.bincount(codes[nearest], minlength=len(classes))

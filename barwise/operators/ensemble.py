@@ -61,23 +61,19 @@ def mean_impute(sets: DataFrame, fit_on: str | None = None) -> DataFrame:
     means, e.g. training rows, so test rows never shape the fill values.
     Elements with no value in any of those rows are removed, so the arrays
     shrink but keep their order. Means come from one aggregate per
-    (target, element); they are gathered into one small map per target,
-    joined back by target, and applied with array functions, so the rows
-    themselves are never exploded and regrouped.
+    (target, element); they are gathered into one array per target in
+    element order, joined back by target and combined element by element, so
+    the rows themselves are never exploded and regrouped.
     """
     fitting = sets if fit_on is None else sets.filter(F.col(fit_on))
     cells = fitting.select("target", F.posexplode("features").alias("i", "x"))
     means = cells.groupBy("target", "i").agg(F.avg("x").alias("m"))
     per_target = means.groupBy("target").agg(
-        F.map_from_entries(F.collect_list(F.struct("i", "m"))).alias("means")
+        F.sort_array(F.collect_list(F.struct("i", "m")))["m"].alias("means")
     )
     joined = sets.join(per_target, "target", "left")
-    pairs = F.transform(
-        "features",
-        lambda x, i: F.struct(
-            F.coalesce(x, F.element_at(F.col("means"), i)).alias("v"),
-            F.element_at(F.col("means"), i).isNotNull().alias("keep"),
-        ),
+    pairs = F.zip_with(
+        "features", "means", lambda x, m: F.struct(F.coalesce(x, m).alias("v"), m.isNotNull().alias("keep"))
     )
     kept = F.transform(F.filter(pairs, lambda p: p.getField("keep")), lambda p: p.getField("v"))
     others = [c for c in sets.columns if c not in ("target", "date", "features", "label")]

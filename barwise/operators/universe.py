@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barwise.schemas import CONSTITUENT_BODY
 
@@ -17,9 +18,15 @@ HEAD_SIZE = 500
 
 
 def parsed_payloads(payloads: DataFrame) -> DataFrame:
-    """Payload rows with the parsed ``data`` array (NULL when unparseable)."""
-    parsed = F.from_json(F.col("body"), CONSTITUENT_BODY, {"mode": "PERMISSIVE"})
-    return payloads.withColumn("data", parsed.getField("data"))
+    """Payload rows with the parsed ``data`` array (NULL when unparseable).
+
+    The parser stops after the first object, so the body is put inside an
+    outer one, where any text after it is an error.
+    """
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    outer = T.StructType([T.StructField("body", CONSTITUENT_BODY)])
+    parsed = F.from_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit("}")), outer, strict)
+    return payloads.withColumn("data", parsed["body"]["data"])
 
 
 def constituents(payloads: DataFrame) -> DataFrame:

@@ -22,12 +22,17 @@ def _targets(spark: SparkSession, data_dir: str, listed: DataFrame, n: int) -> D
     return ranked.limit(n).select("symbol")
 
 
-def training_sets(spark: SparkSession, data_dir: str, n_targets: int = N_TARGETS) -> DataFrame:
-    """(target, date, features, label) for the first ``n_targets`` panel symbols."""
+def training_sets(
+    spark: SparkSession, data_dir: str, n_targets: int = N_TARGETS, target: str | None = None
+) -> DataFrame:
+    """(target, date, features, label) for ``target``, or else the first ``n_targets`` panel symbols."""
     listed = common.listed_bars_checkpointed(spark, data_dir)
     vectors = ensemble.feature_vectors(panel.return_panel(listed))
     labelled = labels.buy_sell_hold(labels.horizon_returns(listed.select("symbol", "date", "adjclose")))
-    targets = _targets(spark, data_dir, listed, n_targets)
+    if target is None:
+        targets = _targets(spark, data_dir, listed, n_targets)
+    else:
+        targets = listed.filter(F.col("symbol") == target).select("symbol").distinct()
     return ensemble.featuresets(vectors, labelled, targets)
 
 
@@ -67,15 +72,11 @@ def ensemble_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensemble_vote_for(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Votes for one target's test rows (by default the first target)."""
-    votes = ensemble_votes(spark, data_dir)
-    if target is None:
-        listed = common.listed_bars(spark, data_dir)
-        first = _targets(spark, data_dir, listed, 1).collect()
-        if not first:
-            return votes.select("target", "date", "label", "vote").limit(0)
-        target = first[0]["symbol"]
-    return votes.filter(F.col("target") == target).select("target", "date", "label", "vote")
+    """Votes for the test rows of any panel symbol (by default the first target); trains only that one."""
+    sets = ensemble.mean_impute(training_sets(spark, data_dir, 1, target))
+    split = ensemble.with_split(sets).checkpoint()
+    votes = ensemble.with_vote(ensemble.ensemble_predictions(split))
+    return votes.select("target", "date", "label", "vote")
 
 
 def ensemble_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

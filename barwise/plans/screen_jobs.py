@@ -75,19 +75,18 @@ def forest_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_symbol.test_accuracy(_predictions(trainable_rows(spark, data_dir), None))
 
 
-def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return universe.listed_symbols(universe.universe_head(common.universe_rows(spark, data_dir)))
-
-
-def _status(spark: SparkSession, data_dir: str, window: DataFrame) -> DataFrame:
+def _status(spark: SparkSession, data_dir: str, window: DataFrame, num_symbols: int) -> DataFrame:
+    head = universe.universe_head(common.universe_rows(spark, data_dir), num_symbols)
     trainable = screen.drop_incomplete(window)
-    return screen.symbol_status(_listed(spark, data_dir), window, trainable, screen.scoring_rows(window))
+    return screen.symbol_status(universe.listed_symbols(head), window, trainable, screen.scoring_rows(window))
 
 
-def status_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Status of every listed symbol, written alongside the report."""
+def status_table(
+    spark: SparkSession, data_dir: str, out: str | None = None, num_symbols: int = universe.HEAD_SIZE
+) -> DataFrame:
+    """Status of each index's first ``num_symbols`` symbols, written alongside the report."""
     root = out or fresh_dir(spark, "screen")
-    status = _status(spark, data_dir, window_rows(spark, data_dir))
+    status = _status(spark, data_dir, window_rows(spark, data_dir), num_symbols)
     path = f"{root}/symbol_status"
     status.write.mode("overwrite").parquet(path)
     return spark.read.schema(status.schema).parquet(path)
@@ -115,10 +114,10 @@ def _scores(status: DataFrame, window: DataFrame, only: DataFrame | None = None)
     )
 
 
-def symbol_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_scores(spark: SparkSession, data_dir: str, num_symbols: int = universe.HEAD_SIZE) -> DataFrame:
     """Train, evaluate and score every ok symbol, with its screen flag."""
     window = window_rows(spark, data_dir).persist()
-    scores = _scores(_status(spark, data_dir, window), window)
+    scores = _scores(_status(spark, data_dir, window, num_symbols), window)
     return scores.select("symbol", "accuracy", "prediction", "confidence", "passes_screen", "status")
 
 
@@ -156,8 +155,9 @@ def predict_stocks(
     as_of: dt.date = AS_OF,
     lookback_days: int = LOOKBACK_DAYS,
     skip_if_empty: bool = False,
+    num_symbols: int = universe.HEAD_SIZE,
 ) -> DataFrame:
-    """The whole screen over the first 500 symbols of each index.
+    """The whole screen over the first ``num_symbols`` symbols of each index.
 
     Reads the stored bars table and universe table (building both from the
     landed tables when no location is given), writes the status table and
@@ -173,7 +173,7 @@ def predict_stocks(
     stored = bars_table.read_bars(spark, bars_root).select(
         "symbol", "date", "open", "high", "low", "close", "adjclose", "volume"
     )
-    listed = universe.listed_symbols(universe.universe_head(tables.read_universe(spark, universe_path)))
+    listed = universe.listed_symbols(universe.universe_head(tables.read_universe(spark, universe_path), num_symbols))
     window = screen.window_features(stored, as_of, lookback_days).persist()
     try:
         trainable = screen.drop_incomplete(window)

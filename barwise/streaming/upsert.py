@@ -18,11 +18,16 @@ from barwise.sources import bars_table
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 4) -> DataFrame:
-    """The landed feed files as a stream, oldest files first."""
+    """The landed feed files as a stream, oldest files first.
+
+    By default a file source skips files much older than the newest one; here
+    files copied with their old times must count too, so no age is too high.
+    """
     return (
         spark.readStream.schema(PRICE_FEED)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", "36500d")
         .parquet(landing_dir)
     )
 
