@@ -275,7 +275,7 @@ def encode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(vocabulary_path))
     added = T.StructField("ids", T.ArrayType(T.IntegerType()))
     return map_column(
-        docs, "text", added, lambda: lambda column: encode_column(column, shared.value), 2 * texts.SLICE_BYTES
+        docs, "text", added, lambda: lambda column: encode_column(column, shared.value)
     )
 
 

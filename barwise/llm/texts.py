@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Bytes of text that a task works on at a time; one longer text is a slice of its own.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 #: The words that ``split_words`` finds with ``letters_only``, as a pattern for single texts.
 LETTER_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")

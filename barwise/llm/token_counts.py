@@ -62,7 +62,6 @@ def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
         "text",
         T.StructField("n_tokens", T.LongType()),
         lambda: lambda column: count_column(column, *shared.value),
-        2 * texts.SLICE_BYTES,
     )
 
 
