@@ -297,14 +297,28 @@ def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     return kept.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField("decoded", T.StringType())]))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
+    """Add ``ids`` and ``decoded`` in one pass over ``text``, as ``encode`` and ``decode`` do in two."""
+    shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(vocabulary_path))
+    kept = docs.drop("ids", "decoded")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = pa.array(shared.value.pieces, pa.binary())
+        for batch in texts.slices(batches, "text"):
+            ids = encode_column(batch.column("text"), shared.value)
+            yield batch.append_column("ids", ids).append_column("decoded", decode_column(ids, pieces))
+
+    added = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
+    return kept.mapInArrow(run, T.StructType([*kept.schema.fields, *added]))
+
+
 def document_tokens(
     spark: SparkSession, data_dir: str, vocabulary_path: str | None = None
 ) -> DataFrame:
     """Encode and decode every document and give the number of tokens and digests of both results."""
     path = vocabulary_path or default_vocabulary()
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
-    decoded = decode(encode(docs, path).drop("text"), path)
-    return decoded.select(
+    return encode_and_decode(docs, path).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Bytes of text that a task works on at a time; one longer text is a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 #: The words that ``split_words`` finds with ``letters_only``, as a pattern for single texts.
 LETTER_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -37,7 +37,11 @@ class Words(NamedTuple):
 def slices(
     batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut record batches into runs of rows whose texts hold about ``most`` bytes together."""
+    """Cut record batches into runs of rows whose texts hold about ``most`` bytes together.
+
+    After each run, memory that Arrow has freed but kept goes back to the
+    system, since several workers of an executor share its limit.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -46,6 +50,7 @@ def slices(
         starts = np.flatnonzero(np.diff(part, prepend=part[0] - 1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def _translated(texts: pa.Array, table: bytes) -> pa.Array:
