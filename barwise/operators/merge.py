@@ -32,27 +32,23 @@ def merge_feed_rows(spark: SparkSession, root: str, feed_rows: DataFrame) -> boo
 
     Only symbols with an improving row are rewritten, from their stored
     rows and the batch; a batch with nothing new commits nothing, so a
-    rerun is a no-op.
+    rerun is a no-op. Names of the batch's symbols select the stored files to
+    read, so a merge costs what its symbols hold, not what the table holds.
     """
     batch_best = best_delivery(normalize_feed(feed_rows)).persist()
     try:
-        # Only the batch's symbols can change. The semi-join on the partition
-        # column lets the scan of the stored snapshot skip every other
-        # symbol's folder, so a merge never shuffles the whole table.
-        batch_symbols = batch_best.select("symbol").distinct()
-        version = bars_table.current_snapshot(spark, root)
-        existing = bars_table.read_bars(spark, root, version).join(batch_symbols, "symbol", "left_semi")
-        changed = improving_rows(existing, batch_best)
-        touched = changed.select("symbol").distinct().persist()
-        try:
-            if touched.isEmpty():
-                return False
-            stored = existing.join(touched, "symbol", "left_semi")
-            batch = batch_best.join(touched, "symbol", "left_semi")
-            merged = best_delivery(stored.unionByName(batch))
-            bars_table.replace_symbols(spark, root, merged, touched, version)
-            return True
-        finally:
-            touched.unpersist()
+        version = bars_table.current_version(spark, root)
+        existing = bars_table.read_bars(spark, root, version, _symbols(batch_best))
+        touched = _symbols(improving_rows(existing, batch_best))
+        if not touched:
+            return False
+        stored = bars_table.read_bars(spark, root, version, touched)
+        batch = batch_best.filter(F.col("symbol").isin(touched))
+        bars_table.replace_symbols(spark, root, best_delivery(stored.unionByName(batch)), version)
+        return True
     finally:
         batch_best.unpersist()
+
+
+def _symbols(rows: DataFrame) -> list[str]:
+    return [r["symbol"] for r in rows.select("symbol").distinct().collect()]

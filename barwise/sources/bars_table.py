@@ -1,21 +1,27 @@
 """The bars table on shared storage: Parquet partitioned by symbol.
 
-A table is a folder holding immutable snapshots plus an append-only log of
-committed versions::
+A table is a folder of commits and a small file for each version::
 
-    <root>/snapshots/<id>/symbol=<S>/part-*.parquet
-    <root>/_versions/part-*.parquet      (version BIGINT, snapshot STRING)
+    <root>/bars/commit=<id>/symbol=<S>/part-*.parquet
+    <root>/versions/<number>      (one JSON line per symbol: symbol, commit)
 
-A writer fills a new snapshot folder and then appends one row to the log;
-readers resolve the highest committed version. A reader therefore sees a
-whole snapshot or the previous one, never a half-written table, and a job
-stopped before its log append leaves the table as it was. Old snapshots
-stay in place for readers that resolved them earlier.
+A commit holds the rows of the symbols that it wrote and of no others. A
+version names, for every symbol, the commit that holds its current rows, so an
+update writes only what changed and a reader opens only the folders named.
+Version files appear whole, by a rename: a reader sees one version or the
+next, and a job stopped before the rename leaves the table as it was. Two
+writers that start from the same version cannot both commit.
+
+A version file has one line per listed symbol, thousands rather than
+millions, and passes through Spark's driver; rows never do.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,27 +29,51 @@ from pyspark.sql import types as T
 
 from barwise.schemas import BARS
 
-VERSION_LOG = T.StructType(
-    [T.StructField("version", T.LongType()), T.StructField("snapshot", T.StringType())]
-)
+STORED = T.StructType([*BARS.fields, T.StructField("commit", T.StringType())])
+
+
+class Version(NamedTuple):
+    """A committed state of the table."""
+
+    number: int
+    commits: dict[str, str]  # the commit that holds each symbol's rows
+
+
+class ConcurrentCommit(RuntimeError):
+    """Another writer committed the version that this one was about to."""
 
 
-def _log_path(root: str) -> str:
-    return f"{root}/_versions"
+def _located(spark: SparkSession, path: str):
+    """A path's Hadoop file system, and the path in its terms."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def current_snapshot(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    """The latest committed (version, snapshot folder), or None for a new table."""
-    try:
-        log = spark.read.schema(VERSION_LOG).parquet(_log_path(root))
-        row = log.orderBy(F.col("version").desc()).limit(1).collect()
-    except Exception as err:  # a table that was never committed has no log yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    if not row:
+def current_version(spark: SparkSession, root: str) -> Version | None:
+    """The latest committed version, or None for a new table."""
+    files, folder = _located(spark, f"{root}/versions")
+    if not files.exists(folder):
         return None
-    return int(row[0]["version"]), row[0]["snapshot"]
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    committed = [name for name in names if name.isdigit()]
+    if not committed:
+        return None
+    latest = max(committed, key=int)
+    lines = spark.read.schema("symbol string, commit string").json(f"{root}/versions/{latest}")
+    return Version(int(latest), {r["symbol"]: r["commit"] for r in lines.collect()})
+
+
+def _commit(spark: SparkSession, root: str, version: Version) -> None:
+    """Publish a version; fails if one of its number exists."""
+    files, staged = _located(spark, f"{root}/versions/_{uuid.uuid4().hex}")
+    _, target = _located(spark, f"{root}/versions/{version.number:012d}")
+    lines = [json.dumps({"symbol": s, "commit": c}) + "\n" for s, c in sorted(version.commits.items())]
+    out = files.create(staged, False)
+    out.write(bytearray("".join(lines).encode()))
+    out.close()
+    if files.exists(target) or not files.rename(staged, target):
+        files.delete(staged, False)
+        raise ConcurrentCommit(f"version {version.number} of {root} exists; merge again from there")
 
 
 def _layout(bars: DataFrame) -> DataFrame:
@@ -59,64 +89,48 @@ def _layout(bars: DataFrame) -> DataFrame:
     return bars.repartition("symbol").sortWithinPartitions("symbol", "date")
 
 
-def _commit(spark: SparkSession, root: str, snapshot: str, previous: int | None) -> None:
-    version = 0 if previous is None else previous + 1
-    spark.createDataFrame([(version, snapshot)], VERSION_LOG).coalesce(1).write.mode(
-        "append"
-    ).parquet(_log_path(root))
+def _write(spark: SparkSession, root: str, bars: DataFrame, previous: Version | None, kept: dict[str, str]) -> Version:
+    """Write ``bars`` as a commit and publish it together with the ``kept`` symbols."""
+    commit = f"c{uuid.uuid4().hex}"
+    folder = f"{root}/bars/commit={commit}"
+    _layout(bars.select(*BARS.fieldNames())).write.partitionBy("symbol").parquet(folder)
+    written = spark.read.schema(BARS).parquet(folder).select("symbol").distinct().collect()
+    number = 0 if previous is None else previous.number + 1
+    version = Version(number, kept | {r["symbol"]: commit for r in written})
+    _commit(spark, root, version)
+    return version
 
 
-def write_bars(spark: SparkSession, root: str, bars: DataFrame) -> str:
-    """Replace the table's contents with ``bars``; returns the new snapshot folder."""
-    previous = current_snapshot(spark, root)
-    snapshot = f"{root}/snapshots/{uuid.uuid4().hex}"
-    _layout(bars.select(*BARS.fieldNames())).write.partitionBy("symbol").parquet(snapshot)
-    _commit(spark, root, snapshot, None if previous is None else previous[0])
-    return snapshot
+def write_bars(spark: SparkSession, root: str, bars: DataFrame) -> Version:
+    """Replace the table's contents with ``bars``."""
+    return _write(spark, root, bars, current_version(spark, root), {})
 
 
-def read_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Rows of one snapshot, with the symbol read back from the folder names."""
-    return (
-        spark.read.schema(BARS)
-        .option("basePath", snapshot)
-        .parquet(snapshot)
-        .select(*BARS.fieldNames())
-    )
+def replace_symbols(spark: SparkSession, root: str, rewritten: DataFrame, previous: Version | None) -> Version:
+    """Give the symbols in ``rewritten`` its rows; all others keep their files.
+
+    ``previous`` is the version that the rows were made from. If another
+    writer has committed since, this raises ``ConcurrentCommit``.
+    """
+    return _write(spark, root, rewritten, previous, previous.commits if previous else {})
 
 
-def read_bars(spark: SparkSession, root: str, current: tuple[int, str] | None = None) -> DataFrame:
-    """The table's rows at ``current`` (default: the latest committed version).
+def read_bars(
+    spark: SparkSession, root: str, version: Version | None = None, symbols: Collection[str] | None = None
+) -> DataFrame:
+    """The table's rows at ``version`` (default: the latest), of all or only some symbols.
 
-    A table never written reads as an empty frame.
+    Which files to open follows from partition filters, before any is read. A
+    table never written reads as an empty frame.
     """
-    if current is None:
-        current = current_snapshot(spark, root)
-    if current is None:
+    version = version or current_version(spark, root)
+    commits = version.commits if version else {}
+    if symbols is not None:
+        commits = {s: commits[s] for s in symbols if s in commits}
+    if not commits:
         return spark.createDataFrame([], BARS)
-    return read_snapshot(spark, current[1])
-
-
-def replace_symbols(
-    spark: SparkSession,
-    root: str,
-    rewritten: DataFrame,
-    symbols: DataFrame,
-    previous: tuple[int, str] | None = None,
-) -> str | None:
-    """Commit a snapshot where the listed symbols hold ``rewritten``'s rows.
-
-    Rows of all other symbols are carried over from the ``previous``
-    snapshot (by default the current one) file by file, without a shuffle.
-    ``symbols`` is a one-column frame of the symbols being replaced.
-    Returns the new snapshot folder.
-    """
-    if previous is None:
-        previous = current_snapshot(spark, root)
-    snapshot = f"{root}/snapshots/{uuid.uuid4().hex}"
-    _layout(rewritten.select(*BARS.fieldNames())).write.partitionBy("symbol").parquet(snapshot)
-    if previous is not None:
-        kept = read_snapshot(spark, previous[1]).join(symbols, "symbol", "left_anti")
-        kept.write.mode("append").partitionBy("symbol").parquet(snapshot)
-    _commit(spark, root, snapshot, None if previous is None else previous[0])
-    return snapshot
+    folders = [f"{root}/bars/commit={c}" for c in sorted(set(commits.values()))]
+    rows = spark.read.schema(STORED).option("basePath", f"{root}/bars").parquet(*folders)
+    if symbols is not None or len(folders) > 1:
+        rows = rows.filter(F.concat_ws("/", "commit", "symbol").isin([f"{c}/{s}" for s, c in commits.items()]))
+    return rows.select(*BARS.fieldNames())

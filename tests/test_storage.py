@@ -73,9 +73,9 @@ def test_merge_equals_rebuild_in_any_landing_order(spark):
         bars_table.write_bars(spark, root, ingest.latest_bars(early))
         merge.merge_feed_rows(spark, root, late)
         assert values(bars_table.read_bars(spark, root)) == expected
-        version = bars_table.current_snapshot(spark, root)
+        version = bars_table.current_version(spark, root)
         assert merge.merge_feed_rows(spark, root, late) is False
-        assert bars_table.current_snapshot(spark, root) == version
+        assert bars_table.current_version(spark, root) == version
 
 
 def test_merge_into_empty_table(spark):
@@ -145,11 +145,50 @@ def test_failed_rewrite_leaves_previous_version(spark):
     feed = feed_rows(spark, FEED)
     bars_table.write_bars(spark, root, ingest.latest_bars(feed))
     before = values(bars_table.read_bars(spark, root))
-    version = bars_table.current_snapshot(spark, root)
+    version = bars_table.current_version(spark, root)
     # A rewrite that fails while its tasks run, as a lost job would.
     broken = ingest.latest_bars(feed).withColumn("close", F.raise_error(F.lit("made-up failure")).cast("double"))
-    symbols = broken.select("symbol").distinct()
     with pytest.raises(Exception):
-        bars_table.replace_symbols(spark, root, broken, symbols)
-    assert bars_table.current_snapshot(spark, root) == version
+        bars_table.replace_symbols(spark, root, broken, version)
+    assert bars_table.current_version(spark, root) == version
     assert values(bars_table.read_bars(spark, root)) == before
+
+
+def test_merge_writes_only_changed_symbols(spark):
+    root = fresh_dir(spark, "test_merge_files")
+    feed = feed_rows(spark, FEED)
+    bars_table.write_bars(spark, root, ingest.latest_bars(feed))
+    first = bars_table.current_version(spark, root)
+    files = set(bars_table.read_bars(spark, root).inputFiles())
+    newer = feed_rows(spark, [(9, 20, 20, "AAA.QS", 2, 12.5)])
+    assert merge.merge_feed_rows(spark, root, newer)
+    second = bars_table.current_version(spark, root)
+    assert second.commits["B&B-X.QS"] == first.commits["B&B-X.QS"]
+    assert second.commits["AAA.QS"] != first.commits["AAA.QS"]
+    written = set(spark.read.parquet(f"{root}/bars/commit={second.commits['AAA.QS']}").inputFiles())
+    assert len(written) == 1 and not written & files
+    assert values(bars_table.read_bars(spark, root)) == values(ingest.latest_bars(feed.unionByName(newer)))
+    # The version before the merge can still be read.
+    assert values(bars_table.read_bars(spark, root, first)) == values(ingest.latest_bars(feed))
+
+
+def test_reading_some_symbols_filters_partitions(spark, capsys):
+    root = fresh_dir(spark, "test_pruning")
+    bars_table.write_bars(spark, root, ingest.latest_bars(feed_rows(spark, FEED)))
+    some = bars_table.read_bars(spark, root, symbols=["B&B-X.QS", "NONE.QS"])
+    assert {r.symbol for r in some.collect()} == {"B&B-X.QS"}
+    some.explain("formatted")
+    filters = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
+    assert filters and all("B&B-X.QS" in line for line in filters)
+
+
+def test_second_commit_of_a_version_is_refused(spark):
+    root = fresh_dir(spark, "test_two_writers")
+    bars = ingest.latest_bars(feed_rows(spark, FEED))
+    base = bars_table.write_bars(spark, root, bars)
+    one = bars.filter("symbol = 'AAA.QS'")
+    winner = bars_table.replace_symbols(spark, root, one, base)
+    with pytest.raises(bars_table.ConcurrentCommit):
+        bars_table.replace_symbols(spark, root, one.withColumn("close", F.lit(0.0)), base)
+    assert bars_table.current_version(spark, root) == winner
+    assert values(bars_table.read_bars(spark, root)) == values(bars)
