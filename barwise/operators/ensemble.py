@@ -193,7 +193,10 @@ def forest_votes(split_sets: DataFrame, seed: int = SEED, n_trees: int = N_TREES
     shares = spread_by(copies, "target", "chunk").groupBy("target", "chunk").applyInPandas(
         _tree_chunk_task(per_chunk), TREE_SHARES_SCHEMA
     )
-    totals = shares.groupBy("target", "date", "label").agg(*[F.sum(f"s_{c}").alias(f"s_{c}") for c in CLASSES])
+    # Decimals add up to the same total in any order, so a near tie never flips between runs.
+    totals = shares.groupBy("target", "date", "label").agg(
+        *[F.sum(F.col(f"s_{c}").cast("decimal(18,12)")).alias(f"s_{c}") for c in CLASSES]
+    )
     best = F.greatest(*[F.col(f"s_{c}") for c in CLASSES])
     choice = F.coalesce(*[F.when(F.col(f"s_{c}") == best, F.lit(c)) for c in CLASSES])
     return totals.select("target", "date", "label", choice.alias("forest"))

@@ -3,7 +3,7 @@
 Every download delivers a trailing window of bars, so most (symbol, date)
 pairs arrive several times; the provider's current view is the delivery
 with the latest ``fetched_at`` (ties to the larger ``fetch_id``). The
-choice is a single hash aggregation keyed by ``(symbol, date)``: groups are
+choice is a single aggregation keyed by ``(symbol, date)``: groups are
 bounded by the number of deliveries of one bar, so a symbol that holds a
 large share of the feed spreads over many keys instead of one task.
 """
@@ -95,9 +95,9 @@ def feed_quality(feed: DataFrame) -> DataFrame:
     ``ticker_mismatch`` the deliveries whose ticker is not exactly the
     symbol (a NULL ticker counts).
 
-    The feed is scanned and shuffled once, into its distinct rows with their
-    copy counts; every figure is then an aggregate of those rows, by
-    (symbol, date), by (symbol, delivery) and finally by symbol.
+    The feed is first reduced to its distinct rows with their copy counts;
+    every figure is then an aggregate of those rows, by (symbol, date), by
+    (symbol, delivery) and finally by symbol.
     """
     symbol = symbol_from_path(F.col("source_file"))
     # Raw values, NaN kept: grouping treats NULL = NULL and NaN = NaN.
