@@ -152,3 +152,72 @@ def test_missing_universe_reads_empty(spark):
     from barwise.sources import tables
 
     assert tables.read_universe(spark, fresh_dir(spark, "no_universe")).count() == 0
+
+
+def test_signal_report_of_a_rising_symbol(spark):
+    """Made-up waves around a rising and a falling trend, both about to swing up."""
+    from barwise.plans import screen_jobs
+    from barwise.schemas import BARS, UNIVERSE
+    from barwise.session import fresh_dir
+    from barwise.sources import bars_table
+
+    start, rows = dt.date(2025, 7, 5), []
+    for symbol, growth in (("UP.QS", 1.0005), ("DOWN.QS", 0.9995)):
+        for i in range(180):
+            close = 100 * growth**i * (1 + 0.04 * np.sin((i - 179) * np.pi / 10))
+            day = {"symbol": symbol, "date": start + dt.timedelta(days=i), "volume": 100, "fetch_id": 1}
+            rows.append(day | dict.fromkeys(["open", "high", "low", "close", "adjclose"], float(close)))
+    root = fresh_dir(spark, "test_signals")
+    bars_table.write_bars(spark, f"{root}/bars", spark.createDataFrame(rows, BARS))
+    listed = [("MADE UP", 1, "UP.QS"), ("MADE UP", 2, "DOWN.QS"), ("MADE UP", 3, "NONE.QS")]
+    universe = spark.createDataFrame(listed, "index_name string, position int, symbol string")
+    universe.select(*UNIVERSE.fieldNames()).write.option("header", True).csv(f"{root}/universe")
+    inputs = {"bars_root": f"{root}/bars", "universe_path": f"{root}/universe"}
+    (row,) = screen_jobs.predict_stocks(spark, "", out=f"{root}/out", **inputs).collect()
+    closes = [r["close"] for r in rows if r["symbol"] == "UP.QS"]
+    mean = sum(closes[-20:]) / 20
+    assert (row.symbol, row.Prediction, row.Is_Above_SMA20, row.Closing_Date) == ("UP.QS", "Buy", True, "2025-12-31")
+    assert row.Current_Price == closes[-1] and abs(row.SMA20 - mean) < 1e-9
+    assert abs(row.Distance_to_SMA20 - (closes[-1] - mean)) < 1e-9
+    assert row.Accuracy == round(row.Accuracy, 2) > 0.8 and 0.5 < row.Confidence <= 1
+    assert screen_jobs.predict_stocks(spark, "", out=f"{root}/none", num_symbols=0, **inputs).count() == 0
+
+
+def test_report_rounds_ties_to_even(spark):
+    from barwise.plans import screen_jobs
+
+    # Made-up scores; 0.125 and 0.375 are exact in binary.
+    rows = [("A", 0.125, 1, 0.9, True), ("B", 0.375, 1, 0.9, True), ("C", 0.5, 0, 0.4, True), ("D", 0.5, 1, 0.9, False)]
+    scores = spark.createDataFrame(
+        rows, "symbol string, accuracy double, prediction int, confidence double, passes_screen boolean"
+    ).selectExpr("*", "10.0D close", "9.95D sma20", "0.05D distance", "date'2025-01-02' closing_date")
+    report = screen_jobs.signal_report(scores).collect()
+    assert sorted((r.symbol, r.Accuracy, r.Closing_Date) for r in report) == [
+        ("A", 0.12, "2025-01-02"), ("B", 0.38, "2025-01-02")
+    ]
+
+
+def test_failing_fit_gives_no_rows(monkeypatch):
+    def fail(*args, **kwargs):
+        raise ValueError("made-up failure")
+
+    monkeypatch.setattr(per_symbol, "fit_forest", fail)
+    rows = pd.DataFrame({"symbol": "S", "date": range(4), "role": "train", "label": [0, 1, 0, 1], "seed": 1})
+    rows = rows.assign(**dict.fromkeys(per_symbol.MODEL_FEATURES, 0.5))
+    assert per_symbol._forest_task(5)(rows).empty
+
+
+def test_ensemble_figures_agree(spark):
+    """Votes, accuracies and reruns of the ensemble on made-up rows of two targets."""
+    rows = [
+        (t, dt.date(2025, 1, 1) + dt.timedelta(days=d), [float(d % 5), float(d % 3)], "buy" if d % 5 > 2 else "sell")
+        for t in ("T1", "T2") for d in range(60)
+    ]
+    sets = spark.createDataFrame(rows, "target string, date date, features array<double>, label string")
+    voted = ensemble.with_vote(ensemble.ensemble_predictions(ensemble.with_split(sets)))
+    first = sorted(tuple(r) for r in voted.collect())
+    assert first == sorted(tuple(r) for r in voted.collect())
+    assert len(first) == 2 * 15
+    for r in ensemble.target_accuracy(voted).collect():
+        hits = [row[2] == row[-1] for row in first if row[0] == r.symbol]
+        assert r.accuracy == sum(hits) / len(hits) >= 0.9
