@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwise.functions.columns import date_number
+
 BUCKET_DAYS = 10
 
 
@@ -19,8 +21,8 @@ def resample_ohlc(bars: DataFrame, width_days: int = BUCKET_DAYS, price: str = "
 
     Open and close come from the earliest and latest bars whose price is
     known; the ordering key is masked on NULL prices so those rows never
-    win. All steps are keyed by symbol first, so the origin window, the
-    bucket aggregate and the gap-filling join share one hash partitioning.
+    win. Each bucket also emits the empty ones up to the next, so the bars are
+    read once, and all steps share one hash partitioning by symbol.
     """
     origin = F.min("date").over(Window.partitionBy("symbol"))
     p = F.col(price)
@@ -39,19 +41,29 @@ def resample_ohlc(bars: DataFrame, width_days: int = BUCKET_DAYS, price: str = "
         F.max_by("p", known_date).alias("close"),
         F.sum("volume").alias("volume"),
     )
-    spans = buckets.groupBy("symbol", "origin").agg(F.max("k").alias("k_max"))
-    all_k = spans.select(
-        "symbol", "origin", F.explode(F.sequence(F.lit(0), F.col("k_max"))).alias("k")
-    )
-    filled = all_k.join(buckets, ["symbol", "origin", "k"], "left")
+    following = F.lead("k", 1).over(Window.partitionBy("symbol").orderBy("k"))
+    spans = buckets.withColumn("until", F.coalesce(following - 1, F.col("k")))
+    filled = spans.select("*", F.explode(F.sequence("k", "until")).alias("at"))
+    has_bars = F.col("at") == F.col("k")
     return filled.select(
         "symbol",
-        F.date_add("origin", F.col("k") * width_days).alias("bucket_start"),
+        F.date_add("origin", F.col("at") * width_days).alias("bucket_start"),
+        *[F.when(has_bars, F.col(c)).alias(c) for c in ("open", "high", "low", "close")],
+        F.coalesce(F.when(has_bars, F.col("volume")), F.lit(0)).cast("bigint").alias("volume"),
+    )
+
+
+def candlesticks(resampled: DataFrame) -> DataFrame:
+    """Chart data of resampled bars: dates as day numbers, and whether the price rose in the bucket."""
+    return resampled.select(
+        "symbol",
+        date_number(F.col("bucket_start")).alias("date_number"),
         "open",
         "high",
         "low",
         "close",
-        F.coalesce(F.col("volume"), F.lit(0)).cast("bigint").alias("volume"),
+        "volume",
+        (F.col("close") >= F.col("open")).alias("rising"),
     )
 
 

@@ -79,6 +79,12 @@ def last_labelled_rows(trainable: DataFrame) -> DataFrame:
     return _newest_per_symbol(trainable)
 
 
+def oldest_rows(features: DataFrame) -> DataFrame:
+    """Per symbol, the row with the earliest date."""
+    w = Window.partitionBy("symbol").orderBy("date")
+    return features.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
 def sma_screen(scoring: DataFrame, proximity: float = SMA_PROXIMITY) -> DataFrame:
     """Flag a close just above a rising 20-row average.
 

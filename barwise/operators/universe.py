@@ -47,31 +47,31 @@ def constituents(payloads: DataFrame) -> DataFrame:
     )
 
 
+def good_lists(payloads: DataFrame) -> DataFrame:
+    """Payloads with status 200 and a data array, parsed, without their raw text."""
+    return parsed_payloads(payloads).filter((F.col("status") == 200) & F.col("data").isNotNull()).drop("body")
+
+
 def current_lists(payloads: DataFrame) -> DataFrame:
-    """Per index, the latest good payload (status 200 with a data array).
+    """Per index, the latest good payload.
 
     Ties in ``fetched_at`` go to the larger ``payload_id``. Each body is
     parsed once; the raw text is dropped before the rows are grouped by
     index, and the pick is a top-1 per index (planned as a group limit).
     """
-    good = (
-        parsed_payloads(payloads)
-        .filter((F.col("status") == 200) & F.col("data").isNotNull())
-        .drop("body")
-    )
+    good = good_lists(payloads)
     newest = Window.partitionBy("index_name").orderBy(F.col("fetched_at").desc(), F.col("payload_id").desc())
     return good.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def universe(payloads: DataFrame, exchanges: DataFrame) -> DataFrame:
-    """Each index's current symbol list: (index_name, position, symbol).
+def listed_in(lists: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """The symbols of each payload in list order: (payload_id, index_name, position, symbol).
 
     The index's own record, NULL or empty symbols and later repeats are
     dropped; ``array_distinct`` keeps first occurrences in list order.
     The symbol gets its exchange's suffix. The exchange table has one row
     per exchange, so it is broadcast.
     """
-    lists = current_lists(payloads)
     kept = F.array_distinct(
         F.filter(
             F.transform("data", lambda r: r.getField("symbol")),
@@ -79,16 +79,54 @@ def universe(payloads: DataFrame, exchanges: DataFrame) -> DataFrame:
         )
     )
     rows = lists.select(
-        "index_name", "exchange_code", F.posexplode(kept).alias("pos", "code")
+        "payload_id", "index_name", "exchange_code", F.posexplode(kept).alias("pos", "code")
     )
     suffixes = F.broadcast(exchanges.select("exchange_code", "suffix"))
     return rows.join(suffixes, "exchange_code").select(
+        "payload_id",
         "index_name",
         (F.col("pos") + 1).cast("int").alias("position"),
         F.concat(F.col("code"), F.col("suffix")).alias("symbol"),
     )
 
 
+def universe(payloads: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """Each index's current symbol list: (index_name, position, symbol)."""
+    return listed_in(current_lists(payloads), exchanges).drop("payload_id")
+
+
+def membership_history(payloads: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """When each symbol joined and left each index, one row per unbroken spell.
+
+    An index's good payloads are numbered in time order. Successive payloads
+    that list a symbol differ from its own running count by the same number,
+    which names the spell. ``left_at`` is the time of the first payload
+    without the symbol, NULL while it is still listed. The payloads are
+    numbered without their lists, so that step stays light for every index.
+    """
+    good = good_lists(payloads)
+    in_order = Window.partitionBy("index_name").orderBy("fetched_at", "payload_id")
+    numbered = good.select(
+        "payload_id",
+        "fetched_at",
+        F.row_number().over(in_order).alias("n"),
+        F.lead("fetched_at").over(in_order).alias("next_at"),
+    )
+    listed = listed_in(good, exchanges).join(numbered, "payload_id")
+    own = Window.partitionBy("index_name", "symbol").orderBy("n")
+    spells = listed.withColumn("run", F.col("n") - F.row_number().over(own)).groupBy("index_name", "symbol", "run").agg(
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+        F.max_by("next_at", "n").alias("left_at"),
+        F.count(F.lit(1)).alias("n_payloads"),
+    )
+    by_time = Window.partitionBy("index_name", "symbol").orderBy("run")
+    return spells.select(
+        "index_name", "symbol", F.row_number().over(by_time).alias("spell"),
+        "first_seen", "last_seen", "left_at", "n_payloads",
+    )
+
+
 def universe_head(universe_rows: DataFrame, n: int = HEAD_SIZE) -> DataFrame:
     """The first ``n`` symbols of each index's list."""
     return universe_rows.filter(F.col("position") <= n)

@@ -115,6 +115,11 @@ def first_ten_day_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample.first_buckets(ten_day_bars(spark, data_dir))
 
 
+def candlestick_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data of each symbol's 10-day candlestick and volume chart."""
+    return resample.candlesticks(ten_day_bars(spark, data_dir))
+
+
 def recent_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars inside the screen's trailing 180-day window ending 2025-12-31."""
     return screen.date_range(common.bar_values(spark, data_dir))

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators import ingest, merge, sessions
+from barwise.operators import adjustment, ingest, merge, sessions
 from barwise.plans import common
 from barwise.session import fresh_dir
 from barwise.sources import bars_table, csv_layouts, tables
@@ -81,6 +81,11 @@ def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_coverage(common.bar_values(spark, data_dir), tables.read_exchanges(spark, data_dir))
 
 
+def adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjusted closes of all bars on the basis of each symbol's newest delivery."""
+    return adjustment.adjusted_history(tables.read_price_feed(spark, data_dir))
+
+
 BARS_AS_OF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 

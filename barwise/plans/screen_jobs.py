@@ -121,6 +121,38 @@ def symbol_scores(spark: SparkSession, data_dir: str, num_symbols: int = univers
     return scores.select("symbol", "accuracy", "prediction", "confidence", "passes_screen", "status")
 
 
+def reverse_time_screen(
+    spark: SparkSession, data_dir: str, out: str | None = None, num_symbols: int | None = None
+) -> DataFrame:
+    """The screen on rows ordered newest first, which scores each symbol's oldest complete row.
+
+    In that order every indicator looks ahead in time, so this shows what a
+    screen returns when its input is sorted the wrong way; it is not a forecast.
+    All listed symbols take part unless ``num_symbols`` keeps the first of each
+    index. The accepted ones are written to ``out``/report, also when none is.
+    """
+    rows = common.universe_rows(spark, data_dir)
+    listed = universe.listed_symbols(rows if num_symbols is None else universe.universe_head(rows, num_symbols))
+    bars = common.bar_values(spark, data_dir).join(listed, "symbol", "left_semi")
+    # Training, scoring and flags all start from these rows.
+    kept = screen.drop_incomplete(screen.window_features(bars, AS_OF, LOOKBACK_DAYS, order="desc")).checkpoint()
+    scoring = screen.oldest_rows(kept)
+    preds = _predictions(kept.select(*screen.LABELLED_COLUMNS), scoring.select(*screen.TABLE_COLUMNS)).checkpoint()
+    confidence = preds.filter(F.col("role") == "score").select("symbol", F.col("prob_up").alias("confidence"))
+    scores = (
+        screen.sma_screen(scoring)
+        .join(per_symbol.test_accuracy(preds), "symbol", "left")
+        .join(confidence, "symbol", "left")
+        .select(
+            "symbol", "closing_date", "close", "sma20", "sma20_uptrend", "passes_screen", "accuracy", "confidence",
+            (F.col("passes_screen") & F.coalesce(F.col("confidence") > 0.5, F.lit(False))).alias("signal"),
+        )
+        .checkpoint()
+    )
+    scores.filter("signal").write.mode("overwrite").parquet(f"{out or fresh_dir(spark, 'reverse_screen')}/report")
+    return scores
+
+
 def signal_report(scores: DataFrame) -> DataFrame:
     """Report rows of accepted symbols, in the report's fixed schema."""
     accepted = scores.filter(F.col("passes_screen") & (F.col("prediction") == 1))

@@ -62,6 +62,9 @@ JOBS = {
     "session_gaps": ingest_jobs.session_gaps,
     "featuresets_zero_filled": ensemble_jobs.zero_filled_training_sets,
     "bars_as_of": ingest_jobs.bars_as_of,
+    "adjusted_history": ingest_jobs.adjusted_history,
+    "index_membership_history": universe_jobs.membership_history,
+    "candlestick_chart": indicator_jobs.candlestick_chart,
 }
 
 # Jobs whose input handling (dirty rows, repeats, payload errors) the odd
@@ -69,6 +72,7 @@ JOBS = {
 ODD_TOO = {
     "bars", "feed_quality", "deliveries", "constituents", "universe", "skipped_symbols",
     "resample_ohlc", "features", "session_gaps", "correlation_matrix", "symbol_status", "mean_impute",
+    "adjusted_history", "index_membership_history", "candlestick_chart",
 }
 
 
