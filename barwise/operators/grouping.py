@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 
 
 def task_slots(df: DataFrame) -> int:
-    """Partitions for grouped model work: four per task slot of the cluster.
+    """Partitions for grouped model work: four per task slot, at least the shuffle width.
 
+    Under dynamic allocation a cluster can start with few slots; the shuffle
+    width then keeps the work spread for the executors that join later.
     The count differs from the session's shuffle width on purpose: an
     upstream shuffle on the same key with the same count would make the
     repartition look redundant, and the optimizer would drop it together
@@ -27,7 +29,7 @@ def task_slots(df: DataFrame) -> int:
         slots = spark.sparkContext.defaultParallelism
     except Exception:  # sessions without a local SparkContext
         slots = shuffle
-    n = 4 * slots
+    n = max(4 * slots, shuffle)
     return n + 1 if n == shuffle else n
 
 

@@ -100,7 +100,7 @@ def _scores(status: DataFrame, window: DataFrame, only: DataFrame | None = None)
     trainable = screen.drop_incomplete(window).join(ok, "symbol", "left_semi")
     scoring = screen.scoring_rows(window).join(ok, "symbol", "left_semi")
     preds = _predictions(trainable.select(*screen.LABELLED_COLUMNS), scoring.select(*screen.TABLE_COLUMNS))
-    preds = preds.persist()
+    preds = preds.checkpoint()
     acc = per_symbol.test_accuracy(preds)
     scored = preds.filter(F.col("role") == "score").select(
         "symbol", "prediction", F.col("prob_up").alias("confidence")
@@ -116,7 +116,7 @@ def _scores(status: DataFrame, window: DataFrame, only: DataFrame | None = None)
 
 def symbol_scores(spark: SparkSession, data_dir: str, num_symbols: int = universe.HEAD_SIZE) -> DataFrame:
     """Train, evaluate and score every ok symbol, with its screen flag."""
-    window = window_rows(spark, data_dir).persist()
+    window = window_rows(spark, data_dir).checkpoint()
     scores = _scores(_status(spark, data_dir, window, num_symbols), window)
     return scores.select("symbol", "accuracy", "prediction", "confidence", "passes_screen", "status")
 
