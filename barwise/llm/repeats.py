@@ -1,15 +1,16 @@
 """Removal of passages that an earlier document already has.
 
-Lines are cut into short units and the units' digests grouped over the whole
-corpus. Of each digest the document with the smallest id keeps its text; in
-all others a stretch of repeated units that is long enough is removed. What is
-removed stays known by its offsets in the original text.
-
-Whole lines are the natural units, but a passage may also stand in the middle
-of another line. So a line is cut after its words with certain hashes, which
-fall at the same places wherever a passage stands, and a unit's digest also
-covers the words before it up to a minimum, within the line. Words are
-compared with A-Z lower-cased and white space left out.
+Two kinds of units are hashed, and their digests grouped over the whole
+corpus. Of each digest the document with the smallest id keeps its text. What
+is removed stays known by its offsets in the original text.
+
+Whole lines are the natural units: a repeated one is removed whatever its
+length. But a passage may also stand in the middle of another line or be laid
+out in other lines. So stretches of words are hashed as well, across line
+breaks. They end after words with certain hashes, which fall at the same
+places wherever a passage stands, and are removed where enough repeated words
+stand in a row. Words are compared with A-Z lower-cased and white space left
+out.
 """
 
 from __future__ import annotations
@@ -29,45 +30,49 @@ from barwise.llm import texts
 from barwise.session import fresh_dir
 from barwise.sources.tables import table_path
 
-#: Repeated words in a row from which on a stretch is removed.
+#: Repeated words in a row from which on they are removed, also if they are no whole line.
 LEAST_WORDS = 16
 
-#: A line is cut after one in so many different words.
+#: A stretch ends after one in so many different words.
 CUT_EVERY = 6
 
-#: Words that a digest covers at least, unless the line starts later.
+#: Words of a stretch at least.
 LEAST_COVER = 8
 
 _BASE = 0x9E3779B97F4A7C15
+_LINE = 0xD1B54A32D192ED03
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 class Units(NamedTuple):
-    """Units of a column of texts, in order."""
+    """Units of a column of texts: first all lines, then all stretches, each in order."""
 
     digests: np.ndarray
     texts: np.ndarray  # number of the text
     starts: np.ndarray  # first word, counted over the column
     ends: np.ndarray
-    sure: np.ndarray  # whether the digest covers enough words to count
+    lines: int  # how many of the units are lines
     bounds: np.ndarray  # of the texts' words
 
 
+def _stretches(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of the stretches to hash, by the hash of each word."""
+    ends = np.flatnonzero(hashes % np.uint64(CUT_EVERY) == 0) + 1
+    text_start = bounds[np.searchsorted(bounds, ends - 1, "right") - 1]
+    starts = np.minimum(np.concatenate([[0], ends[:-1]])[: len(ends)], ends - LEAST_COVER)
+    starts = np.maximum(text_start, starts)
+    long = ends - starts >= LEAST_COVER
+    return starts[long], ends[long]
+
+
 def split_units(column: pa.Array) -> Units:
     """Cut texts into units and hash them."""
     lines = pc.split_pattern(pc.fill_null(column, ""), "\n")
     at = lines.offsets.to_numpy().astype(np.int64)
     words = texts.split_words(lines.values.slice(at[0], at[-1] - at[0]))
     bounds = words.bounds[at - at[0]]
-    hashes = texts.hash_strings(words.vocabulary)
-    size = len(words.codes)
-    cut = (hashes % np.uint64(CUT_EVERY) == 0)[words.codes]
-    full = np.flatnonzero(np.diff(words.bounds))
-    cut[words.bounds[full + 1] - 1] = True
-    ends = np.flatnonzero(cut) + 1
-    starts = np.concatenate([[0], ends[:-1]])[: len(ends)]
-    line_start = words.bounds[np.searchsorted(words.bounds, starts, "right") - 1]
-    covered = np.maximum(line_start, np.minimum(starts, ends - LEAST_COVER))
+    hashes = texts.mix(texts.hash_strings(words.vocabulary))[words.codes]
+    size = len(hashes)
     # Sums of hash times power give the digest of any stretch of words.
     powers = np.full(size + 1, _BASE, np.uint64)
     powers[0] = 1
@@ -75,10 +80,15 @@ def split_units(column: pa.Array) -> Units:
     back = np.full(size + 1, pow(_BASE, -1, 1 << 64), np.uint64)
     back[0] = 1
     back = np.cumprod(back)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(texts.mix(hashes)[words.codes] * powers[:size])])
-    digests = texts.mix((sums[ends] - sums[covered]) * back[covered])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:size])])
+    full = np.flatnonzero(np.diff(words.bounds))
+    starts, ends = _stretches(hashes, bounds)
+    starts = np.concatenate([words.bounds[full], starts])
+    ends = np.concatenate([words.bounds[full + 1], ends])
+    digests = (sums[ends] - sums[starts]) * back[starts]
+    digests[: len(full)] ^= np.uint64(_LINE)  # a line only equals other whole lines
     text = np.searchsorted(bounds, starts, "right") - 1
-    return Units(digests, text, starts, ends, ends - covered >= LEAST_COVER, bounds)
+    return Units(texts.mix(digests), text, starts, ends, len(full), bounds)
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,26 +101,38 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([ids, pa.array(units.digests[first].view(np.int64))], ["doc_id", "digest"])
 
 
+def _covered(units: Units, chosen: np.ndarray) -> np.ndarray:
+    """Which words of a column stand in one of the chosen units."""
+    size = int(units.bounds[-1]) + 1
+    opened = np.bincount(units.starts[chosen], minlength=size) - np.bincount(units.ends[chosen], minlength=size)
+    return np.cumsum(opened)[:-1] > 0
+
+
 def _repeated(units: Units, listed: pa.ListArray, least: int) -> np.ndarray:
-    """Which words of a column stand in a long enough stretch of repeated units."""
+    """Which words of a column stand in a repeated line or among enough repeated words in a row."""
     rows = np.repeat(np.arange(len(listed)), pc.fill_null(pc.list_value_length(listed), 0).to_numpy(zero_copy_only=False))
     known = texts.mix(listed.flatten().to_numpy(zero_copy_only=False).view(np.uint64) + rows.astype(np.uint64))
     keys = texts.mix(units.digests + units.texts.astype(np.uint64))
     again = np.ones(len(keys), bool)
     again[np.unique(keys, return_index=True)[1]] = False  # the first of a text's own repeats stays
-    repeated = again | np.isin(keys, known)
-    # Stretches: runs of repeated units within a text.
-    new = np.ones(len(keys), bool)
-    new[1:] = (repeated[1:] != repeated[:-1]) | (units.texts[1:] != units.texts[:-1])
-    run = np.cumsum(new) - 1
-    words = np.bincount(run, (units.ends - units.starts) * units.sure * repeated)
-    gone = words[run] >= least if len(run) else repeated
-    return np.repeat(gone, units.ends - units.starts)
+    repeated = np.flatnonzero(again | np.isin(keys, known))
+    covered = _covered(units, repeated)
+    if not len(covered):
+        return covered
+    # Runs of words that are all repeated or all not, within a text.
+    new = np.ones(len(covered) + 1, bool)
+    new[1:-1] = covered[1:] != covered[:-1]
+    new[units.bounds] = True
+    run = np.cumsum(new[:-1]) - 1
+    return covered & (np.bincount(run)[run] >= least) | _covered(units, repeated[repeated < units.lines])
 
 
 def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Take passages out of ``text`` that a document with a smaller ``doc_id`` has, or the text itself before.
 
+    These are whole lines of any length, and ``least_words`` or more repeated
+    words in a row.
+
     Adds ``removed``, the stretches of characters taken out, by their offsets
     in the original text. Rows of the same ``doc_id`` count as one document;
     rows without an id keep what others repeat but not their own repeats. Null

@@ -222,6 +222,24 @@ def test_repeated_passages_go_from_later_documents(spark):
         assert all(before[2 * i + 1][s.start : s.end] in passages[i] for s in later.removed)
 
 
+def test_short_repeated_lines_go_whatever_their_length(spark):
+    rng = random.Random(18)
+    own = [[made_words(rng, 30) for _ in range(3)] for _ in range(4)]
+    short, verse = made_words(rng, 3), [made_words(rng, 5) for _ in range(14)]
+    other_lines = " ".join(verse).replace(" ", "\n")
+    rows = [
+        (0, "\n".join([own[0][0], short, own[0][1], *verse, own[0][2]])),
+        (1, "\n".join([own[1][0], short.upper(), own[1][1], short, own[1][2]])),
+        (2, "\n".join([own[2][0], *verse, own[2][1], own[2][2]])),
+        (3, "\n".join([own[3][0], other_lines, own[3][1], own[3][2]])),
+    ]
+    found = {r.doc_id: r.text for r in repeats.remove_repeats(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found[0] == rows[0][1]
+    assert found[1] == "\n".join(own[1]) and found[2] == "\n".join(own[2])
+    assert all(line in found[3] for line in own[3])
+    assert len(found[3].split()) <= 90 + 25  # words at the edges may stay
+
+
 @pytest.mark.parametrize("block", [1_000_000, 400])
 def test_near_copies_equal_all_comparisons(spark, monkeypatch, block):
     monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", block)
