@@ -6,11 +6,12 @@ is removed stays known by its offsets in the original text.
 
 Whole lines are the natural units: a repeated one is removed whatever its
 length. But a passage may also stand in the middle of another line or be laid
-out in other lines. So stretches of words are hashed as well, across line
-breaks. They end after words with certain hashes, which fall at the same
-places wherever a passage stands, and are removed where enough repeated words
-stand in a row. Words are compared with A-Z lower-cased and white space left
-out.
+out in other lines. So stretches of ``STRETCH`` words are hashed as well,
+across line breaks, and removed where enough repeated words stand in a row. Of
+``STRETCH`` successive stretches the one with the smallest hash is used
+(winnowing). These are the same wherever a passage stands and leave no gap, so
+of a passage of n words at least n - 2 * (STRETCH - 1) are found. Words are
+compared with A-Z lower-cased and white space left out.
 """
 
 from __future__ import annotations
@@ -33,11 +34,8 @@ from barwise.sources.tables import table_path
 #: Repeated words in a row from which on they are removed, also if they are no whole line.
 LEAST_WORDS = 16
 
-#: A stretch ends after one in so many different words.
-CUT_EVERY = 6
-
-#: Words of a stretch at least.
-LEAST_COVER = 8
+#: Words of a stretch, and successive stretches of which one is used.
+STRETCH = 10
 
 _BASE = 0x9E3779B97F4A7C15
 _LINE = 0xD1B54A32D192ED03
@@ -55,14 +53,21 @@ class Units(NamedTuple):
     bounds: np.ndarray  # of the texts' words
 
 
-def _stretches(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and end of the stretches to hash, by the hash of each word."""
-    ends = np.flatnonzero(hashes % np.uint64(CUT_EVERY) == 0) + 1
-    text_start = bounds[np.searchsorted(bounds, ends - 1, "right") - 1]
-    starts = np.minimum(np.concatenate([[0], ends[:-1]])[: len(ends)], ends - LEAST_COVER)
-    starts = np.maximum(text_start, starts)
-    long = ends - starts >= LEAST_COVER
-    return starts[long], ends[long]
+def _winnowed(digests: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """First words of the stretches to use, by the digest of the stretch from each word on."""
+    size = len(digests) - STRETCH + 1
+    if size <= 0:
+        return np.zeros(0, np.int64)
+    least = digests[:size].copy()
+    for i in range(1, STRETCH):
+        np.minimum(least, digests[i : i + size], out=least)
+    # The last stretch of a window has to end in the text that the window starts in.
+    ends = np.repeat(bounds[1:], np.diff(bounds))[:size]
+    inside = np.arange(size) + 2 * STRETCH - 1 <= ends
+    used = np.zeros(len(digests), bool)
+    for i in range(STRETCH):
+        used[i : i + size] |= (digests[i : i + size] == least) & inside
+    return np.flatnonzero(used)
 
 
 def split_units(column: pa.Array) -> Units:
@@ -82,13 +87,14 @@ def split_units(column: pa.Array) -> Units:
     back = np.cumprod(back)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:size])])
     full = np.flatnonzero(np.diff(words.bounds))
-    starts, ends = _stretches(hashes, bounds)
-    starts = np.concatenate([words.bounds[full], starts])
-    ends = np.concatenate([words.bounds[full + 1], ends])
-    digests = (sums[ends] - sums[starts]) * back[starts]
-    digests[: len(full)] ^= np.uint64(_LINE)  # a line only equals other whole lines
+    starts, ends = words.bounds[full], words.bounds[full + 1]
+    # A line only equals other whole lines.
+    lines = texts.mix((sums[ends] - sums[starts]) * back[starts] ^ np.uint64(_LINE))
+    stretches = texts.mix((sums[STRETCH:] - sums[:-STRETCH]) * back[: max(0, size + 1 - STRETCH)])
+    used = _winnowed(stretches, bounds)
+    starts, ends = np.concatenate([starts, used]), np.concatenate([ends, used + STRETCH])
     text = np.searchsorted(bounds, starts, "right") - 1
-    return Units(texts.mix(digests), text, starts, ends, len(full), bounds)
+    return Units(np.concatenate([lines, stretches[used]]), text, starts, ends, len(full), bounds)
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

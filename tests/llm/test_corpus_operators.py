@@ -240,6 +240,19 @@ def test_short_repeated_lines_go_whatever_their_length(spark):
     assert len(found[3].split()) <= 90 + 25  # words at the edges may stay
 
 
+def test_every_repeated_passage_of_fifty_words_is_found(spark):
+    rng = random.Random(28)
+    passages = [made_words(rng, 50) for _ in range(400)]
+    rows = [
+        (1000 * k + i, " ".join([made_words(rng, 20), passage, made_words(rng, 20)]))
+        for i, passage in enumerate(passages)
+        for k in range(2)
+    ]
+    found = {r.doc_id: r.text for r in repeats.remove_repeats(spark.createDataFrame(rows, DOCS)).collect()}
+    assert all(found[i] == text for i, text in rows if i < 1000)
+    assert max(len(found[1000 + i].split()) for i in range(len(passages))) <= 40 + 2 * (repeats.STRETCH - 1)
+
+
 @pytest.mark.parametrize("block", [1_000_000, 400])
 def test_near_copies_equal_all_comparisons(spark, monkeypatch, block):
     monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", block)
