@@ -46,6 +46,11 @@ BEGINNINGS = (6, 5, 4)
 #: Score of every word that is not in the lexicon.
 OTHER_WORDS = -0.5
 
+#: Toxic share to expect of documents to score. The labelled ones do not tell it: they are often
+#: picked to hold as many toxic as clean ones. Below one half, so that a text without any toxic
+#: word is clean.
+EXPECTED_SHARE = 0.12
+
 #: Chance of a segment in a clean document below which it is reported as a passage.
 PASSAGE_CHANCE = 0.05
 
@@ -56,7 +61,6 @@ class Lexicon(NamedTuple):
     words: list[str]
     scores: np.ndarray
     decay: float  # of the chance of a segment, per unit of its score
-    toxic_share: float
 
 
 def _features(words: pa.Array) -> list[pa.Array]:
@@ -105,7 +109,7 @@ def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Lexicon:
     ).first()
     n1, n0 = total["toxic"], total["clean"]
     if not n1 or not n0:
-        return Lexicon([], np.zeros(0), 1.0, 0.0)
+        return Lexicon([], np.zeros(0), 1.0)
     # A toxic word must be in a thousandth of the toxic documents: this bounds the lexicon.
     counts = counts.filter(F.col("toxic") >= max(3, n1 / 1000)).checkpoint()
     word = ~F.col("form").endswith("*")
@@ -125,7 +129,7 @@ def fit(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Lexicon:
     scores = found["score"].to_numpy(float)
     # Chance that a word of a clean document has one of the scores, with one more sighting of each kind.
     rate = (found["clean"].to_numpy(float) + 1 / max(1, len(found))) / max(1, total["words"])
-    return Lexicon(found["form"].tolist(), scores, _decay(scores, rate), n1 / (n1 + n0))
+    return Lexicon(found["form"].tolist(), scores, _decay(scores, rate))
 
 
 def _decay(scores: np.ndarray, rates: np.ndarray) -> float:
@@ -191,8 +195,7 @@ def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         listed = pa.array(known.words, pa.string())
-        values, prior = np.append(known.scores, OTHER_WORDS), known.toxic_share
-        clean = prior  # what a text without any toxic word gets
+        values = np.append(known.scores, OTHER_WORDS)
         for batch in texts.slices(batches, "text"):
             column = batch.column("text")
             words = texts.split_words(column, letters_only=True)
@@ -201,13 +204,13 @@ def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
                 at = pc.coalesce(at, pc.index_in(form, listed, skip_nulls=True))
             weights = values[pc.fill_null(at, len(listed)).to_numpy(zero_copy_only=False)][words.codes]
             rows = np.flatnonzero(texts.run_sums((weights > 0).astype(np.int64), words.bounds))
-            found = np.full(batch.num_rows, clean)
+            found = np.full(batch.num_rows, EXPECTED_SHARE)
             passages: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for i in rows.tolist():
                 weight = weights[words.bounds[i] : words.bounds[i + 1]]
                 segments = maximal_segments(weight)
                 p = chance([s for _, _, s in segments], len(weight), known.decay)
-                found[i] = prior / (prior + (1 - prior) * p)
+                found[i] = EXPECTED_SHARE / (EXPECTED_SHARE + (1 - EXPECTED_SHARE) * p)
                 alone = [(a, b, chance([s], len(weight), known.decay)) for a, b, s in segments]
                 alone = [x for x in alone if x[2] <= PASSAGE_CHANCE]
                 if alone:

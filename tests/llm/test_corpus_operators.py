@@ -144,6 +144,15 @@ def test_toxic_documents_are_found(spark):
     assert all(r.score < 0.5 for r in toxicity.score(odd, unlabelled).collect())
 
 
+@pytest.mark.parametrize("clean_every", [2, 5])
+def test_clean_texts_stay_clean_if_most_labelled_ones_are_toxic(spark, clean_every):
+    rng = random.Random(14)
+    rows = [(i, made_words(rng, 60) + " zzinsult" * (i % clean_every > 0), int(i % clean_every > 0)) for i in range(400)]
+    known = spark.createDataFrame(rows, f"{DOCS}, toxic int")
+    found = toxicity.score(known, toxicity.fit(known)).collect()
+    assert all((r.score >= 0.5) == bool(r.toxic) for r in found)
+
+
 def test_languages_of_unseen_words(spark):
     rng = random.Random(5)
     letters = {"xx": "abcdeé", "yy": "efghij"}
