@@ -9,10 +9,13 @@ ended by a space, the last one by a newline, so that the probabilities of all
 texts sum to one.
 
 Counting is one pass over the corpus: shorter contexts are sums of longer
-ones. The trie keeps contexts above a share of the corpus, which bounds its
-size whatever the corpus. For comparison, every text also gets the base
-probability from counts of its words, exact for every word: words above a
-share of the corpus are looked up in the task, all others by a join.
+ones. No context is left out. Those above a share of the corpus are in a trie
+that every task has. Bytes after all others are sent to the counts, which are
+dealt out by the last bytes of the context: so each part has all that its
+contexts escape to, and makes a trie of its own. For comparison, every text
+also gets the base probability from counts of its words, exact for every word:
+words above a share of the corpus are looked up in the task, all others by a
+join.
 """
 
 from __future__ import annotations
@@ -34,7 +37,10 @@ from barwise.sources.tables import table_path
 #: Bytes of the longest context.
 ORDER = 5
 
-#: Share of the corpus' bytes that must follow a context for it to be kept.
+#: Bytes of a context by which the counts are dealt out. Counts of shorter contexts go to every part.
+SUFFIX = 3
+
+#: Share of the corpus' bytes after a context above which it is looked up without sending the byte.
 CONTEXT_SHARE = 5e-7
 
 #: Share of the corpus' words above which a word is looked up without a join.
@@ -45,6 +51,9 @@ BLOCK = 1 << 18
 
 _ENDS = "\n" * ORDER
 
+#: Marks a key of the trie as a context of ``ORDER`` bytes.
+_LONGEST = np.uint64((2 * ORDER + 3) << 56)
+
 
 class Trie(NamedTuple):
     """Contexts and their followers in one open-addressing hash table.
@@ -209,9 +218,11 @@ def log_probabilities(grams: np.ndarray, trie: Trie, orders: int = ORDER) -> np.
 
 
 class Model(NamedTuple):
-    """What scoring needs: the trie, frequent words, and a table of all words' counts."""
+    """What scoring needs: frequent contexts and words, and tables of all others' counts."""
 
     trie: Trie
+    short: list[tuple[np.ndarray, np.ndarray]]  # all contexts of fewer than SUFFIX bytes, by order
+    grams: DataFrame  # gram, times: of every longest context and its follower
     words: pa.Array  # frequent words
     times: np.ndarray  # and their counts
     counts: DataFrame  # word, times: of every other word
@@ -219,6 +230,50 @@ class Model(NamedTuple):
     distinct: int
 
 
+def _ascending(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Contexts with followers, ascending, and their counts."""
+    keys = counts.column("gram").to_numpy().view(np.uint64)
+    rank = np.argsort(keys)
+    return keys[rank], counts.column("times").to_numpy()[rank]
+
+
+def _longer(grams: np.ndarray, times: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Counts of the contexts of ``SUFFIX`` bytes and more, from those of the longest."""
+    orders = []
+    for order in range(SUFFIX, ORDER + 1):
+        keys = grams & np.uint64((1 << 8 * (order + 1)) - 1)
+        rank = np.argsort(keys)
+        keys, first = np.unique(keys[rank], return_index=True)
+        orders.append((keys, np.add.reduceat(times[rank], first) if len(first) else times))
+    return orders
+
+
+def _sent_scores(sent: DataFrame, model: Model) -> DataFrame:
+    """Sums by row of the log probabilities of ``gram``, from the counts of all contexts."""
+    shared = sent.sparkSession.sparkContext.broadcast(model.short)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, trie = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], None
+        for batch in batches:
+            grams = batch.column("gram").to_numpy().view(np.uint64)
+            counted = batch.column("row").null_count  # the counts come first
+            if counted:
+                counts.append((grams[:counted].copy(), batch.column("times")[:counted].to_numpy().copy()))
+            if counted == len(grams):
+                continue
+            if trie is None:
+                trie = build_trie(shared.value + _longer(*map(np.concatenate, zip(*counts))))
+                counts.clear()
+            rows, at = np.unique(batch.column("row")[counted:].to_numpy(), return_inverse=True)
+            sums = np.bincount(at, log_probabilities(grams[counted:], trie))
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(sums)], ["row", "score"])
+
+    none = F.lit(None).cast("long")
+    both = model.grams.select(none.alias("row"), "gram", "times").union(sent.select("row", "gram", none))
+    suffix = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * SUFFIX) - 1))
+    return both.repartition(suffix).sortWithinPartitions("row").mapInArrow(run, "row long, score double")
+
+
 def fit(docs: DataFrame) -> Model:
     """Count contexts and words of all rows with ``text``; a null text counts as an empty one."""
     spark = docs.sparkSession
@@ -233,20 +288,22 @@ def fit(docs: DataFrame) -> Model:
     texts_read = docs.count()
     tokens = (total["n"] or 0) + texts_read
     size = grams.agg(F.sum("times")).first()[0] or 1
-    orders = []
+    orders, short = [], []
     for order in range(ORDER + 1):
         context = F.shiftright("gram", 8)
         cut = grams.select(F.col("gram").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1)).alias("gram"), "times")
         cut = cut.groupBy("gram").agg(F.sum("times").alias("times"))
+        if order < SUFFIX:
+            short.append(_ascending(cut.toArrow()))
         kept = cut.groupBy(context.alias("context")).agg(F.sum("times").alias("total"))
         kept = kept.filter(F.col("total") >= CONTEXT_SHARE * size).select("context")
-        found = cut.withColumn("context", context).join(kept, "context", "left_semi").select("gram", "times").toArrow()
-        keys = found.column("gram").to_numpy().view(np.uint64)
-        rank = np.argsort(keys)
-        orders.append((keys[rank], found.column("times").to_numpy()[rank]))
+        found = cut.withColumn("context", context).join(kept, "context", "left_semi").select("gram", "times")
+        orders.append(_ascending(found.toArrow()))
     frequent = words.filter(F.col("times") >= WORD_SHARE * tokens).select("word", "times").toArrow()
     return Model(
         build_trie(orders),
+        short,
+        grams.select("gram", "times"),
         frequent.column("word").combine_chunks(),
         frequent.column("times").to_numpy(),
         words.filter(F.col("times") < WORD_SHARE * tokens).select("word", "times"),
@@ -266,7 +323,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         (model.trie, model.words, model.times, model.tokens, model.distinct)
     )
     trained = model.tokens - (model.counts.agg(F.sum("times")).first()[0] or 0) - int(model.times.sum())
-    parts = "row long, doc_id long, word string, times long, n_tokens long, known long, base double, score double"
+    parts = (
+        "row long, doc_id long, word string, times long, n_tokens long, known long, base double, score double, gram long"
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, frequent, times, tokens, distinct = ends.value
@@ -282,20 +341,31 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             base = texts.run_sums(np.log10(seen + 1.0)[words.codes], words.bounds)
             base += np.log10(trained + 1.0) - n_tokens * unit
             data, bounds = _stream(lists)
-            sums = np.zeros(size)
+            sums, sent = np.zeros(size), []
             inner = _inner(bounds, len(data))
             text = np.repeat(np.arange(size), np.diff(bounds))
             for start in range(ORDER, len(data), BLOCK):
                 end = min(start + BLOCK, len(data))
                 used = inner[start:end]
-                logs = log_probabilities(_keys(data, start, end)[used], trie)
+                keys, owner = _keys(data, start, end)[used], text[start:end][used]
+                here = _find(trie, keys >> np.uint64(8) | _LONGEST) != len(trie.keys) - 1
+                sent.append((owner[~here], keys[~here]))
                 first = text[start]
-                found = np.bincount(text[start:end][used] - first, logs)
+                found = np.bincount(owner[here] - first, log_probabilities(keys[here], trie))
                 sums[first : first + len(found)] += found
             row, ids = batch.column("row"), batch.column("doc_id")
+            for owner, keys in sent:
+                none = pa.nulls(len(keys), pa.int64())
+                real = none.cast(pa.float64())
+                yield pa.RecordBatch.from_arrays(
+                    [row.take(pa.array(owner)), none, none.cast(pa.string()), none, none, none, real, real,
+                     pa.array(keys.view(np.int64))],
+                    _PARTS,
+                )
             # A text's own row has a word that no text holds, different in each, to spread them in the join.
             mark = pc.binary_join_element_wise(" ", row.cast(pa.string()), "")
-            whole = [row, ids, mark, pa.repeat(0, size), n_tokens, known + int(trained > 0), base, sums]
+            whole = [row, ids, mark, pa.repeat(0, size), n_tokens, known + int(trained > 0), base, sums,
+                     pa.nulls(size, pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in whole], _PARTS)
             rare = (seen == 0)[words.codes]
             pairs = np.repeat(np.arange(size), np.diff(words.bounds))[rare] * len(seen) + words.codes[rare]
@@ -304,14 +374,18 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             none = pa.nulls(len(n), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [row.take(pa.array(at_row)), none, words.vocabulary.take(pa.array(word)), pa.array(n),
-                 none, none, none.cast(pa.float64()), none.cast(pa.float64())],
+                 none, none, none.cast(pa.float64()), none.cast(pa.float64()), none],
                 _PARTS,
             )
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    scored = numbered.mapInArrow(run, parts)
+    folder = fresh_dir(spark, "matching")
+    numbered.mapInArrow(run, parts).write.parquet(f"{folder}/parts")
+    scored = spark.read.parquet(f"{folder}/parts")
+    sent = _sent_scores(scored.filter("gram is not null"), model)
     counts = model.counts.select("word", F.col("times").alias("seen"))
-    joined = scored.join(counts, "word", "left")
+    joined = scored.filter("gram is null").drop("gram").join(counts, "word", "left")
+    joined = joined.unionByName(sent, allowMissingColumns=True)
     rare = F.coalesce("seen", F.lit(0))
     return (
         joined.groupBy("row")
@@ -320,13 +394,13 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             F.max("n_tokens").alias("n_tokens"),
             (F.sum(F.when(rare > 0, F.col("times")).otherwise(0)) + F.max("known")).alias("n_known"),
             (F.sum(F.col("times") * F.log10(rare + 1)) + F.max("base")).alias("base_score"),
-            F.max("score").alias("score"),
+            F.sum("score").alias("score"),
         )
         .drop("row")
     )
 
 
-_PARTS = ["row", "doc_id", "word", "times", "n_tokens", "known", "base", "score"]
+_PARTS = ["row", "doc_id", "word", "times", "n_tokens", "known", "base", "score", "gram"]
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

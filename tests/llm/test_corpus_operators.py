@@ -185,6 +185,30 @@ def test_byte_probabilities_sum_to_one_and_base_is_exact(spark):
         assert r.score < 0
 
 
+@pytest.mark.parametrize("share", [0.0, 1e-3, 2.0])
+def test_rare_contexts_count_as_much_as_frequent_ones(spark, monkeypatch, share):
+    monkeypatch.setattr(matching, "CONTEXT_SHARE", share)
+    rng = random.Random(16)
+    docs = spark.createDataFrame([(i, made_words(rng, 40, "abcdé")) for i in range(80)], DOCS)
+    counts = Counter()
+    keys = {}
+    for r in docs.collect():
+        data = b"\n" * 5 + r.text.encode() + b"\n"
+        keys[r.doc_id] = [int.from_bytes(data[a : a + 6], "big") for a in range(len(data) - 5)]
+        if r.doc_id < 60:
+            counts.update(keys[r.doc_id])
+    orders = []
+    for order in range(6):
+        cut = Counter()
+        for key, times in counts.items():
+            cut[key % 256 ** (order + 1)] += times
+        orders.append((np.array(sorted(cut), np.uint64), np.array([cut[k] for k in sorted(cut)])))
+    whole = matching.build_trie(orders)
+    for r in matching.score(docs, matching.fit(docs.filter("doc_id < 60"))).collect():
+        expected = matching.log_probabilities(np.array(keys[r.doc_id], np.uint64), whole).sum()
+        assert math.isclose(r.score, expected, rel_tol=1e-5)
+
+
 @pytest.mark.parametrize("shortest", [1, 10])
 def test_benchmark_phrases_equal_a_plain_search(spark, shortest):
     rng = random.Random(7)
