@@ -59,17 +59,19 @@ class Trie(NamedTuple):
     """Contexts and their followers in one open-addressing hash table.
 
     A key holds up to six bytes and, in its top byte, the order and whether it
-    is a context alone. Values are log10 probabilities, and by how much these
-    change when the step came from an escape.
+    is a context alone. Contexts come first, then one empty place, then the
+    followers. Values are log10 probabilities, and by how much these change
+    when the step came from an escape.
     """
 
+    missing: int  # the empty place
     shift: int
-    slots: np.ndarray  # position in the arrays below, or the last one, which is empty
+    slots: np.ndarray  # position in the arrays below
     keys: np.ndarray
     direct: np.ndarray  # of a follower: log p; of a context: log escape
-    count: np.ndarray  # of a follower: log of its occurrences less a half
-    mass: np.ndarray  # of a context: log of what the next shorter one has left after exclusion
-    escape: np.ndarray  # of a context: log escape from the next shorter one after exclusion
+    mass: np.ndarray  # of a follower: log of its occurrences less a half; of a context: log of
+    # what the next shorter one has left after exclusion
+    escape: np.ndarray  # of contexts only: log escape from the next shorter one after exclusion
 
 
 def _stream(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +131,7 @@ def build_trie(orders: list[tuple[np.ndarray, np.ndarray]]) -> Trie:
 
     Keys ascend; the contexts of an order extend contexts of the order below.
     """
-    parts = []
+    contexts_, followers = [], []
     shorter = None
     for order, (grams, times) in enumerate(orders):
         tag = np.uint64(2 * order + 2) << np.uint64(56)
@@ -153,22 +155,23 @@ def build_trie(orders: list[tuple[np.ndarray, np.ndarray]]) -> Trie:
                 new = below_follow[parent] - follow
                 mass = np.where(left > 0, np.log10(np.maximum(left, 0.5)), 0.0)
                 after = np.where(new > 0, np.log10(np.maximum(new, 0.5) / 2) - mass, 0.0)
-        zero = np.zeros(len(grams))
-        parts.append((grams | tag, direct, np.log10(times - 0.5), zero, zero))
-        parts.append((contexts | tag | np.uint64(1 << 56), escape, np.zeros(len(contexts)), mass, after))
+        followers.append((grams | tag, direct.astype(np.float32), np.log10(times - 0.5).astype(np.float32)))
+        values = (escape.astype(np.float32), mass.astype(np.float32), after.astype(np.float32))
+        contexts_.append((contexts | tag | np.uint64(1 << 56), *values))
         shorter = grams, times, contexts, total, follow
-    keys = np.append(np.concatenate([p[0] for p in parts]), np.uint64(0))
-    values = [np.append(np.concatenate([p[i] for p in parts]), 0).astype(np.float32) for i in range(1, 5)]
-    bits = max(4, int(4 * len(keys)).bit_length())
-    slots = np.full(1 << bits, len(keys) - 1, np.int32)
-    waiting = np.arange(len(keys) - 1)
-    at = _slot(keys[:-1], 64 - bits)
+    missing = sum(len(p[0]) for p in contexts_)
+    contexts_.append((np.zeros(1, np.uint64), *3 * [np.zeros(1, np.float32)]))
+    keys, direct, mass = (np.concatenate([p[i] for p in contexts_ + followers]) for i in range(3))
+    bits = max(4, int(2 * len(keys)).bit_length())
+    slots = np.full(1 << bits, missing, np.int32)
+    waiting = np.delete(np.arange(len(keys), dtype=np.int32), missing)
+    at = _slot(keys[waiting], 64 - bits)
     while len(waiting):
-        free = slots[at] == len(keys) - 1
+        free = slots[at] == missing
         slots[at[free]] = waiting[free]
         out = slots[at] != waiting
         waiting, at = waiting[out], (at[out] + 1) & (len(slots) - 1)
-    return Trie(64 - bits, slots, keys, *values)
+    return Trie(missing, 64 - bits, slots, keys, direct, mass, np.concatenate([p[3] for p in contexts_]))
 
 
 def _slot(keys: np.ndarray, shift: int) -> np.ndarray:
@@ -177,8 +180,8 @@ def _slot(keys: np.ndarray, shift: int) -> np.ndarray:
 
 
 def _find(trie: Trie, keys: np.ndarray) -> np.ndarray:
-    """Position of each key in the trie's arrays; the last position if it is missing."""
-    missing = len(trie.keys) - 1
+    """Position of each key in the trie's arrays; the empty place if it is missing."""
+    missing = trie.missing
     slot = _slot(keys, trie.shift)
     found = trie.slots[slot]
     wrong = np.flatnonzero((trie.keys[found] != keys) & (found != missing))
@@ -191,7 +194,7 @@ def _find(trie: Trie, keys: np.ndarray) -> np.ndarray:
 
 def log_probabilities(grams: np.ndarray, trie: Trie, orders: int = ORDER) -> np.ndarray:
     """log10 probability of the last byte of each key after the bytes before it."""
-    missing = len(trie.keys) - 1
+    missing = trie.missing
     result = np.zeros(len(grams))
     open_, escaped = np.arange(len(grams)), np.full(len(grams), missing)
     for order in range(orders, -1, -1):
@@ -200,7 +203,7 @@ def log_probabilities(grams: np.ndarray, trie: Trie, orders: int = ORDER) -> np.
         at = _find(trie, keys | tag)
         hit = at != missing
         before = escaped[open_[hit]]
-        after_escape = trie.count[at[hit]] - trie.mass[before]
+        after_escape = trie.mass[at[hit]] - trie.mass[before]
         result[open_[hit]] += np.where(before == missing, trie.direct[at[hit]], after_escape)
         open_, keys = open_[~hit], keys[~hit]
         if not len(open_):
@@ -348,7 +351,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 end = min(start + BLOCK, len(data))
                 used = inner[start:end]
                 keys, owner = _keys(data, start, end)[used], text[start:end][used]
-                here = _find(trie, keys >> np.uint64(8) | _LONGEST) != len(trie.keys) - 1
+                here = _find(trie, keys >> np.uint64(8) | _LONGEST) != trie.missing
                 sent.append((owner[~here], keys[~here]))
                 first = text[start]
                 found = np.bincount(owner[here] - first, log_probabilities(keys[here], trie))
