@@ -22,6 +22,9 @@ SLICE_BYTES = 4 << 20
 #: The words that ``split_words`` finds with ``letters_only``, as a pattern for single texts.
 LETTER_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
+#: What stands between words.
+SPACES = re.compile(r"[\x20\x09-\x0D]+")
+
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _LETTERS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in _LOWER)
 
@@ -63,14 +66,16 @@ def _translated(texts: pa.Array, table: bytes) -> pa.Array:
     )
 
 
-def split_words(texts: pa.Array, letters_only: bool = False) -> Words:
-    """Words of texts in which A-Z are lower-cased.
+def split_words(texts: pa.Array, letters_only: bool = False, lower: bool = True) -> Words:
+    """Words of texts in which A-Z are lower-cased, or of the texts as they are without ``lower``.
 
     Words are runs of bytes other than ASCII white space; with
     ``letters_only``, runs of ASCII letters, digits and non-ASCII characters.
     """
     filled = pc.fill_null(texts.cast(pa.string()), "")
-    parts = pc.ascii_split_whitespace(_translated(filled, _LETTERS if letters_only else _LOWER))
+    if lower or letters_only:
+        filled = _translated(filled, _LETTERS if letters_only else _LOWER)
+    parts = pc.ascii_split_whitespace(filled)
     bounds = parts.offsets.to_numpy().astype(np.int64)
     words = parts.values.slice(bounds[0], bounds[-1] - bounds[0])
     # White space at either end of a text gives empty strings, which are no words.
