@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from barwise.llm import texts
 from barwise.llm.toxicity import held_out
+from barwise.operators.grouping import task_slots
 from barwise.session import fresh_dir
 from barwise.sources.tables import table_path
 
@@ -274,7 +275,8 @@ def _sent_scores(sent: DataFrame, model: Model) -> DataFrame:
     none = F.lit(None).cast("long")
     both = model.grams.select(none.alias("row"), "gram", "times").union(sent.select("row", "gram", none))
     suffix = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * SUFFIX) - 1))
-    return both.repartition(suffix).sortWithinPartitions("row").mapInArrow(run, "row long, score double")
+    # Every part gives a sum for each text, so their number must not follow the size of the counts.
+    return both.repartition(task_slots(both), suffix).sortWithinPartitions("row").mapInArrow(run, "row long, score double")
 
 
 def fit(docs: DataFrame) -> Model:
