@@ -12,6 +12,8 @@ later bar.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,12 +24,12 @@ SMA_LONG = 50
 RSI_WINDOW = 14
 
 
-def bar_window(order: str = "asc", key: str = "symbol", time: str = "date") -> WindowSpec:
+def bar_window(order: str = "asc", key: str | Sequence[str] = "symbol", time: str = "date") -> WindowSpec:
     """The per-symbol window in time order, or newest first for ``desc``."""
     if order not in ("asc", "desc"):
         raise ValueError("order must be 'asc' or 'desc'")
     by = F.col(time).asc() if order == "asc" else F.col(time).desc()
-    return Window.partitionBy(key).orderBy(by)
+    return Window.partitionBy(*([key] if isinstance(key, str) else key)).orderBy(by)
 
 
 def trailing(w: WindowSpec, n: int) -> WindowSpec:
@@ -91,9 +93,11 @@ def forward_return(c: Column, w: WindowSpec, k: int = 5) -> Column:
     return ratio_minus_one(F.lead(c, k).over(w), c)
 
 
-def with_features(bars: DataFrame, order: str = "asc", price: str = "close") -> DataFrame:
+def with_features(
+    bars: DataFrame, order: str = "asc", price: str = "close", key: str | Sequence[str] = "symbol"
+) -> DataFrame:
     """Bars plus sma20, sma50, sma20_uptrend, returns and rsi."""
-    w = bar_window(order)
+    w = bar_window(order, key)
     c = F.col(price)
     return bars.withColumns(
         {
@@ -112,13 +116,14 @@ def with_labels(
     price: str = "close",
     horizon: int = 5,
     threshold: float = 0.02,
+    key: str | Sequence[str] = "symbol",
 ) -> DataFrame:
     """Bars plus future_returns, the 0/1 label and the trainable flag.
 
     The label is 1 when the forward return is strictly above ``threshold``;
     an unknown future gives 0 and ``trainable = false``.
     """
-    w = bar_window(order)
+    w = bar_window(order, key)
     fwd = forward_return(F.col(price), w, horizon)
     return bars.withColumn("future_returns", fwd).withColumns(
         {
@@ -128,6 +133,12 @@ def with_labels(
     )
 
 
-def with_features_and_labels(bars: DataFrame, order: str = "asc", price: str = "close") -> DataFrame:
-    """Feature table and labels in one pass over the same window."""
-    return with_labels(with_features(bars, order, price), order, price)
+def with_features_and_labels(
+    bars: DataFrame, order: str = "asc", price: str = "close", key: str | Sequence[str] = "symbol"
+) -> DataFrame:
+    """Feature table and labels in one pass over the same window.
+
+    ``key`` names what separates one series from the next: the symbol, or more
+    columns where a symbol's bars appear in several windows.
+    """
+    return with_labels(with_features(bars, order, price, key), order, price, key=key)

@@ -8,6 +8,7 @@ rows only, so their warm-up starts at the first bar inside the window.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,15 +64,18 @@ def drop_incomplete(features: DataFrame) -> DataFrame:
     return features.filter(complete_features() & F.col("future_returns").isNotNull())
 
 
-def _newest_per_symbol(df: DataFrame) -> DataFrame:
+def _newest_per_symbol(df: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The row with the latest date of each symbol (planned as a group limit)."""
-    w = Window.partitionBy("symbol").orderBy(F.col("date").desc())
+    w = Window.partitionBy(*within, "symbol").orderBy(F.col("date").desc())
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def scoring_rows(features: DataFrame) -> DataFrame:
-    """Per symbol, the newest row with complete features; its label is unknown."""
-    return _newest_per_symbol(features.filter(complete_features()))
+def scoring_rows(features: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per symbol, the newest row with complete features; its label is unknown.
+
+    With ``within``, one row for each combination of the symbol and these columns.
+    """
+    return _newest_per_symbol(features.filter(complete_features()), within)
 
 
 def last_labelled_rows(trainable: DataFrame) -> DataFrame:
@@ -85,11 +89,11 @@ def oldest_rows(features: DataFrame) -> DataFrame:
     return features.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def sma_screen(scoring: DataFrame, proximity: float = SMA_PROXIMITY) -> DataFrame:
+def sma_screen(scoring: DataFrame, proximity: float = SMA_PROXIMITY, keep: Sequence[str] = ()) -> DataFrame:
     """Flag a close just above a rising 20-row average.
 
     Passes when the average is rising, the close is above it, and the gap is
-    at most ``proximity`` of the average.
+    at most ``proximity`` of the average. ``keep`` names further columns to return.
     """
     distance = F.abs(F.col("close") - F.col("sma20"))
     passes = (
@@ -98,6 +102,7 @@ def sma_screen(scoring: DataFrame, proximity: float = SMA_PROXIMITY) -> DataFram
         & (F.try_divide(distance, F.col("sma20")) <= proximity)
     )
     return scoring.select(
+        *keep,
         "symbol",
         F.col("date").alias("closing_date"),
         "close",

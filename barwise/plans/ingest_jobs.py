@@ -15,6 +15,7 @@ from barwise.operators import adjustment, ingest, merge, sessions
 from barwise.plans import common
 from barwise.session import fresh_dir
 from barwise.sources import bars_table, csv_layouts, tables
+from barwise.streaming import history, replay, upsert
 
 MERGE_CUTOFF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -42,6 +43,20 @@ def merge_landed_batch(
     return bars_table.read_bars(spark, root)
 
 
+def stream_upsert_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Keep the bars table current from the feed, replayed as a stream in landing order."""
+    root = root or fresh_dir(spark, "bars_stream")
+    replay.land_feed(tables.read_price_feed(spark, data_dir), f"{root}/landing")
+    return upsert.run_upsert(spark, f"{root}/landing", f"{root}/table", f"{root}/checkpoint", files_per_trigger=24)
+
+
+def bars_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every version of every bar, kept from the feed, replayed as a stream in landing order."""
+    root = root or fresh_dir(spark, "bars_history")
+    replay.land_feed(tables.read_price_feed(spark, data_dir), f"{root}/landing")
+    return history.run_history(spark, f"{root}/landing", f"{root}/table")
+
+
 def delivery_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivery: file, symbol, fetch day and ticker status."""
     return ingest.deliveries(tables.read_price_feed(spark, data_dir))

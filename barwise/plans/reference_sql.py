@@ -71,6 +71,7 @@ QUERY_FILES: dict[str, str] = {
     "session_gaps": "session_gaps",
     "featuresets_zero_filled": "featuresets_zero_filled",
     "bars_as_of": "bars_as_of",
+    "bars_history": "bars_history",
     "adjusted_history": "adjusted_history",
     "index_membership_history": "index_membership_history",
     "candlestick_chart": "candlestick_chart",

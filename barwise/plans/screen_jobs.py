@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators import per_symbol, screen, splits, universe
+from barwise.operators import backtest, per_symbol, screen, splits, universe
 from barwise.plans import common
 from barwise.schemas import SIGNAL_REPORT
 from barwise.session import fresh_dir
@@ -153,6 +153,15 @@ def reverse_time_screen(
     return scores
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The screen at every past month end and what its picks returned; a summary is written to ``out``/summary."""
+    root = out or fresh_dir(spark, "backtest")
+    backtest.walk_forward(common.bar_values(spark, data_dir)).write.mode("overwrite").parquet(f"{root}/results")
+    results = spark.read.parquet(f"{root}/results")
+    backtest.summary(results).write.mode("overwrite").parquet(f"{root}/summary")
+    return results
+
+
 def signal_report(scores: DataFrame) -> DataFrame:
     """Report rows of accepted symbols, in the report's fixed schema."""
     accepted = scores.filter(F.col("passes_screen") & (F.col("prediction") == 1))
