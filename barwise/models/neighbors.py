@@ -1,44 +1,23 @@
-"""Exact k-nearest-neighbour voting for one group's rows, in NumPy."""
+"""Voting of the k nearest neighbours from given distances, in NumPy."""
 
 from __future__ import annotations
 
 import numpy as np
 
 K = 5
-FEATURE_BLOCK = 128
 
 
-def knn_predict(
-    train_x: np.ndarray,
-    train_labels: np.ndarray,
-    train_order: np.ndarray,
-    test_x: np.ndarray,
-    k: int = K,
-    chunk: int = 64,
-) -> np.ndarray:
-    """Majority label of the ``k`` nearest training rows (Euclidean).
+def knn_predict(distances: np.ndarray, train_labels: np.ndarray, train_order: np.ndarray, k: int = K) -> np.ndarray:
+    """Majority label of the ``k`` training rows with the smallest distance, for each row of ``distances``.
 
     Ties in distance go to the training row earliest in ``train_order``;
     a tie in votes goes to the alphabetically first label. With fewer than
-    ``k`` training rows all of them vote. Test rows are processed in
-    chunks and squares summed over blocks of features, so memory stays at
-    ``chunk x n_train x FEATURE_BLOCK`` however many features there are.
+    ``k`` training rows all of them vote.
     """
-    train_x = np.asarray(train_x, dtype=float)
-    test_x = np.asarray(test_x, dtype=float)
     classes, codes = np.unique(np.asarray(train_labels), return_inverse=True)
     rank = np.argsort(np.argsort(np.asarray(train_order), kind="stable"), kind="stable")
-    kk = min(k, len(train_x))
-    out = np.empty(len(test_x), dtype=object)
-    for start in range(0, len(test_x), chunk):
-        block = test_x[start : start + chunk]
-        squares = np.zeros((len(block), len(train_x)))
-        for f in range(0, train_x.shape[1], FEATURE_BLOCK):
-            diff = block[:, None, f : f + FEATURE_BLOCK] - train_x[None, :, f : f + FEATURE_BLOCK]
-            squares += np.sum(diff * diff, axis=2)
-        dist = np.sqrt(squares)
-        for i, row in enumerate(dist):
-            nearest = np.lexsort((rank, row))[:kk]
-            votes = np.bincount(codes[nearest], minlength=len(classes))
-            out[start + i] = classes[int(np.argmax(votes))]
+    out = np.empty(len(distances), dtype=object)
+    for i, row in enumerate(distances):
+        nearest = np.lexsort((rank, row))[:k]
+        out[i] = classes[int(np.argmax(np.bincount(codes[nearest], minlength=len(classes))))]
     return out

@@ -6,8 +6,8 @@ hashed into blocks of about ``block_size``; one grouped task per block
 pair receives the observations of its two blocks and computes all their
 pairs with NumPy. A task's input is bounded by two blocks times the number
 of panel times, whatever the size of the data, and no per-time pair rows
-are ever generated. An observation is copied once per block pair it takes
-part in, ``n_blocks`` times in all.
+are ever generated. A symbol's series is packed into one row before it goes
+to the ``n_blocks`` block pairs that it takes part in.
 """
 
 from __future__ import annotations
@@ -34,16 +34,14 @@ PAIR_SCHEMA = T.StructType(
 )
 
 
-def _dense(obs: pd.DataFrame, times: np.ndarray, symbols: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A (times x symbols) value matrix and its presence mask."""
-    obs = obs[obs["v"].notna()]
-    t_idx = np.searchsorted(times, obs["t"].to_numpy())
-    s_pos = {s: i for i, s in enumerate(symbols)}
-    s_idx = obs["symbol"].map(s_pos).to_numpy()
-    values = np.zeros((len(times), len(symbols)))
-    mask = np.zeros((len(times), len(symbols)), dtype=bool)
-    values[t_idx, s_idx] = obs["v"].to_numpy(dtype=float)
-    mask[t_idx, s_idx] = True
+def _dense(series: pd.DataFrame, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A (times x symbols) value matrix and its presence mask, one column for each row of ``series``."""
+    values = np.zeros((len(times), len(series)))
+    mask = np.zeros((len(times), len(series)), dtype=bool)
+    for i, (t, v) in enumerate(zip(series["t"], series["v"])):
+        at = np.searchsorted(times, t)
+        values[at, i] = v
+        mask[at, i] = True
     return values, mask
 
 
@@ -85,13 +83,13 @@ def _block_pair_correlations(pdf: pd.DataFrame) -> pd.DataFrame:
     if pdf.empty:
         return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in PAIR_SCHEMA.fields})
     bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
-    times = np.unique(pdf.loc[pdf["v"].notna(), "t"].to_numpy())
+    pdf = pdf.sort_values("symbol")
+    times = np.unique(np.concatenate(pdf["t"].to_list()))
     left = pdf[pdf["blk"] == bi]
     right = pdf[pdf["blk"] == bj]
-    sym_l = sorted(left["symbol"].unique())
-    sym_r = sorted(right["symbol"].unique())
-    xl, ml = _dense(left, times, sym_l)
-    xr, mr = _dense(right, times, sym_r)
+    sym_l, sym_r = left["symbol"].to_list(), right["symbol"].to_list()
+    xl, ml = _dense(left, times)
+    xr, mr = _dense(right, times)
     out_a, out_b, out_n, out_c = [], [], [], []
     for i, sa in enumerate(sym_l):
         if bi == bj:
@@ -121,34 +119,24 @@ def correlation_pairs(
     ``panel`` is a long (time, symbol, value) panel; every symbol in it
     gets a row with every other, also when they share no observation.
     """
-    symbols = panel.select("symbol").distinct()
-    n_symbols = symbols.count()
+    t = F.col(time)
+    if not isinstance(panel.schema[time].dataType, T.NumericType):
+        t = F.unix_date(t)
+    # A symbol without any value has an empty series and still pairs with every other.
+    seen = F.when(F.col(value).isNotNull(), F.struct(t.cast("long").alias("t"), F.col(value).cast("double").alias("v")))
+    series = panel.groupBy("symbol").agg(F.collect_list(seen).alias("seen")).checkpoint()
+    n_symbols = series.count()
     # Enough blocks that every symbol block stays under block_size and the
     # block pairs give every task slot some work.
     n_blocks = max(1, math.ceil(n_symbols / block_size))
     while n_blocks * (n_blocks + 1) // 2 < task_slots(panel) // 4 and n_blocks * 8 < n_symbols:
         n_blocks += 1
-    t = F.col(time)
-    if not isinstance(panel.schema[time].dataType, T.NumericType):
-        t = F.unix_date(t)
-    present = panel.select(
-        t.cast("long").alias("t"), "symbol", F.col(value).cast("double").alias("v")
-    ).filter(F.col("v").isNotNull())
-    # A symbol without any value still pairs with every other (n_obs = 0),
-    # so each one sends a single empty marker row through its block pairs.
-    markers = symbols.join(present.select("symbol").distinct(), "symbol", "left_anti").select(
-        F.lit(None).cast("long").alias("t"), "symbol", F.lit(None).cast("double").alias("v")
-    )
-    obs = present.unionByName(markers).withColumn(
-        "blk", F.pmod(F.xxhash64(F.col("symbol")), F.lit(n_blocks)).cast("int")
+    blocks = series.select(
+        "symbol", F.col("seen.t").alias("t"), F.col("seen.v").alias("v"),
+        F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)).cast("int").alias("blk"),
     )
     other = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("other")
-    routed = obs.select("*", other).select(
-        "t",
-        "symbol",
-        "v",
-        "blk",
-        F.least("blk", "other").alias("bi"),
-        F.greatest("blk", "other").alias("bj"),
+    routed = blocks.select("*", other).select(
+        "symbol", "t", "v", "blk", F.least("blk", "other").alias("bi"), F.greatest("blk", "other").alias("bj")
     )
     return spread_by(routed, "bi", "bj").groupBy("bi", "bj").applyInPandas(_block_pair_correlations, PAIR_SCHEMA)

@@ -2,21 +2,27 @@
 
 A target's training set has one row per date on which the target has a
 trainable three-class label; its features are the one-bar returns of every
-panel symbol on that date, in ascending symbol order. Models are fitted per
-target inside a grouped map: a group holds one target's rows, bounded by
-the number of dates times the number of panel symbols.
+panel symbol on that date, in ascending symbol order. No task gets all of a
+target's features: the linear model and the neighbours need only products and
+distances between dates, summed over blocks of symbols, and the forest is grown
+on distributed rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barwise.models.forest import fit_forest
-from barwise.models.linear import fit_linear_svc
+from barwise.models.linear import linear_svc_predict
 from barwise.models.neighbors import knn_predict
 from barwise.operators import labels
 from barwise.operators.grouping import spread_by
@@ -27,7 +33,15 @@ TEST_FRACTION = 0.25
 MODELS = ("svc", "knn", "forest")
 CLASSES = ("buy", "hold", "sell")
 N_TREES = 100
-TREE_CHUNKS = 10
+
+#: Levels that a tree may have: the most that the library allows. Trees end before.
+TREE_DEPTH = 30
+
+#: Partitions that a target's training rows are dealt out over.
+FOREST_PARTITIONS = 8
+
+#: Features that are multiplied in one task.
+FEATURE_BLOCK = 1024
 
 
 def feature_vectors(returns_panel: DataFrame) -> DataFrame:
@@ -100,41 +114,78 @@ def vote(a, b, c):
     )
 
 
-def _matrix(rows: pd.DataFrame) -> np.ndarray:
-    width = len(rows["features"].iloc[0]) if len(rows) else 0
-    if width == 0:
-        return np.zeros((len(rows), 0))
-    return np.vstack([np.asarray(v, dtype=float) for v in rows["features"]])
+def _reporting(fit: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType) -> Callable:
+    """A grouped task in which an error becomes a row with the target and the message."""
 
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        try:
+            if rows["error"].notna().any():
+                return _error_row(rows["target"].iloc[0], rows["error"].dropna().iloc[0], schema)
+            return fit(rows)
+        except Exception as error:  # one target's failure must not end the others
+            return _error_row(rows["target"].iloc[0], f"{type(error).__name__}: {error}", schema)
 
-def _trainable(train: pd.DataFrame, test: pd.DataFrame, needs_classes: bool) -> bool:
-    if train.empty or test.empty:
-        return False
-    return not needs_classes or train["label"].nunique() >= 2
+    return run
 
 
-def _linear_knn_task(models: tuple[str, ...]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", kind="stable")
-        train, test = pdf[~pdf["is_test"]], pdf[pdf["is_test"]]
-        if not _trainable(train, test, "svc" in models):
-            return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in LINEAR_KNN_SCHEMA.fields})
-        x_train, x_test = _matrix(train), _matrix(test)
-        y_train = train["label"].to_numpy(dtype=object).astype(str)
-        out = {
-            "target": test["target"].to_numpy(),
-            "date": test["date"].to_numpy(),
-            "label": test["label"].to_numpy(),
-            "svc": np.full(len(test), None, dtype=object),
-            "knn": np.full(len(test), None, dtype=object),
-        }
-        if "svc" in models:
-            out["svc"] = fit_linear_svc(x_train, y_train).predict(x_test)
-        if "knn" in models:
-            out["knn"] = knn_predict(x_train, y_train, train["date"].to_numpy(), x_test)
-        return pd.DataFrame(out)
+def _error_row(target: str, message: str, schema: T.StructType) -> pd.DataFrame:
+    row = dict.fromkeys(schema.names) | {"target": target, "error": message}
+    return pd.DataFrame([row], columns=schema.names, dtype=object)
 
-    return run
+
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    return np.stack([np.asarray(v, dtype=float) for v in vectors])
+
+
+_PRODUCTS = T.StructType([
+    T.StructField("target", T.StringType()),
+    T.StructField("block", T.IntegerType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("products", T.ArrayType(T.DoubleType())),
+    T.StructField("squares", T.ArrayType(T.DoubleType())),
+    T.StructField("error", T.StringType()),
+])
+
+
+def _block_products(rows: pd.DataFrame) -> pd.DataFrame:
+    """Products and squared differences of every row with the training rows, over one block of features."""
+    rows = rows.sort_values("date", kind="stable")
+    values, test = _matrix(rows["part"]), rows["is_test"].to_numpy(bool)
+    train = values[~test]
+    squares = [np.sum((train - row) ** 2, axis=1) if held else [] for row, held in zip(values, test)]
+    return rows[["target", "block", "date", "error"]].assign(products=list(values @ train.T), squares=squares)[
+        _PRODUCTS.names
+    ]
+
+
+def row_products(split_sets: DataFrame, block_size: int = FEATURE_BLOCK) -> DataFrame:
+    """Add ``products`` and ``squares``: inner products and squared distances to the target's training rows.
+
+    Training rows stand in order of their dates; only test rows have
+    distances. Both are sums over features, so blocks of features are
+    multiplied in tasks of their own. What a target's rows need together is
+    dates x dates large, however many features there are.
+    """
+    last = F.greatest(F.ceil(F.size("features") / block_size), F.lit(1)).cast("int") - 1
+    parts = split_sets.select("target", "date", "is_test", "features", F.explode(F.sequence(F.lit(0), last)).alias("block"))
+    parts = parts.select(
+        "target", "date", "is_test", "block", F.lit(None).cast("string").alias("error"),
+        F.slice("features", F.col("block") * block_size + 1, F.lit(block_size)).alias("part"),
+    )
+    blocks = spread_by(parts, "target", "block").groupBy("target", "block")
+    blocks = blocks.applyInPandas(_reporting(_block_products, _PRODUCTS), _PRODUCTS)
+    sums = blocks.groupBy("target", "date").agg(
+        F.array_sort(F.collect_list(F.struct("block", "products", "squares"))).alias("parts"),
+        F.max("error").alias("error"),
+    )
+
+    def total(name: str) -> Column:
+        rest = F.slice(f"parts.{name}", F.lit(2), F.size("parts"))
+        return F.reduce(rest, F.col("parts")[0][name], lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+
+    found = sums.select("target", "date", total("products").alias("products"), total("squares").alias("squares"), "error")
+    labelled = split_sets.select("target", "date", "label", "is_test")
+    return found.join(labelled, ["target", "date"], "left")
 
 
 LINEAR_KNN_SCHEMA = T.StructType(
@@ -144,89 +195,100 @@ LINEAR_KNN_SCHEMA = T.StructType(
         T.StructField("label", T.StringType()),
         T.StructField("svc", T.StringType()),
         T.StructField("knn", T.StringType()),
-    ]
-)
-
-TREE_SHARES_SCHEMA = T.StructType(
-    [
-        T.StructField("target", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("label", T.StringType()),
-        *[T.StructField(f"s_{c}", T.DoubleType()) for c in CLASSES],
+        T.StructField("error", T.StringType()),
     ]
 )
 
 
-def _tree_chunk_task(trees_per_chunk: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", kind="stable")
-        train, test = pdf[~pdf["is_test"]], pdf[pdf["is_test"]]
-        if not _trainable(train, test, True):
-            return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in TREE_SHARES_SCHEMA.fields})
-        seed = int(pdf["seed"].iloc[0]) & 0x7FFFFFFFFFFFFFFF
-        classes = np.array(CLASSES)
-        forest = fit_forest(
-            _matrix(train), train["label"].to_numpy(dtype=object).astype(str),
-            n_trees=trees_per_chunk, seed=seed, classes=classes,
-        )
-        shares = forest.predict_proba(_matrix(test)) * trees_per_chunk
-        out = {"target": test["target"].to_numpy(), "date": test["date"].to_numpy(), "label": test["label"].to_numpy()}
-        for i, c in enumerate(CLASSES):
-            out[f"s_{c}"] = shares[:, i]
-        return pd.DataFrame(out)
+def _linear_knn_task(models: tuple[str, ...]):
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("date", kind="stable")
+        test = rows["is_test"].to_numpy(bool)
+        train, out = rows[~test], rows.loc[test, ["target", "date", "label", "error"]].assign(svc=None, knn=None)
+        classes = train["label"].nunique()
+        if not test.any() or classes < (2 if "svc" in models else 1):
+            return out.iloc[:0][LINEAR_KNN_SCHEMA.names]
+        labels = train["label"].to_numpy(dtype=object).astype(str)
+        products = _matrix(rows["products"])
+        if "svc" in models:
+            out["svc"] = linear_svc_predict(products[~test], labels, products[test])
+        if "knn" in models:
+            distances = np.sqrt(_matrix(rows.loc[test, "squares"]))
+            out["knn"] = knn_predict(distances, labels, train["date"].to_numpy())
+        return out[LINEAR_KNN_SCHEMA.names]
 
     return run
 
 
-def forest_votes(split_sets: DataFrame, seed: int = SEED, n_trees: int = N_TREES, chunks: int = TREE_CHUNKS) -> DataFrame:
-    """Per target: a ``n_trees`` forest's class for each test row.
+def fit_forest(train: DataFrame, seed: int = SEED, n_trees: int = N_TREES) -> RandomForestClassificationModel:
+    """A forest grown on the distributed ``train`` rows of one target, with trees as deep as they get.
 
-    The trees are grown in ``chunks`` independent tasks, each on a copy of
-    the target's rows with its own seed; a forest's class shares are the
-    mean over its trees, so summing the chunks' shares gives the forest's.
-    The class of highest share wins, ties to the alphabetically first.
+    The rows are dealt out by their date over a fixed number of partitions and
+    sorted, because samples are drawn by partition and position.
     """
-    per_chunk = max(1, n_trees // chunks)
-    chunks = max(1, n_trees // per_chunk)
-    copies = split_sets.select("*", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"))
-    copies = copies.withColumn("seed", F.xxhash64(F.lit(seed), F.col("target"), F.col("chunk")))
-    shares = spread_by(copies, "target", "chunk").groupBy("target", "chunk").applyInPandas(
-        _tree_chunk_task(per_chunk), TREE_SHARES_SCHEMA
-    )
-    # Decimals add up to the same total in any order, so a near tie never flips between runs.
-    totals = shares.groupBy("target", "date", "label").agg(
-        *[F.sum(F.col(f"s_{c}").cast("decimal(18,12)")).alias(f"s_{c}") for c in CLASSES]
-    )
-    best = F.greatest(*[F.col(f"s_{c}") for c in CLASSES])
-    choice = F.coalesce(*[F.when(F.col(f"s_{c}") == best, F.lit(c)) for c in CLASSES])
-    return totals.select("target", "date", "label", choice.alias("forest"))
+    placed = train.repartition(FOREST_PARTITIONS, "date").sortWithinPartitions("date")
+    return RandomForestClassifier(
+        labelCol="class", numTrees=n_trees, maxDepth=TREE_DEPTH, featureSubsetStrategy="sqrt", seed=seed
+    ).fit(placed)
 
 
-def ensemble_predictions(split_sets: DataFrame, models: tuple[str, ...] = MODELS, seed: int = SEED) -> DataFrame:
+def forest_votes(split_sets: DataFrame, seed: int = SEED, n_trees: int = N_TREES) -> DataFrame:
+    """Per target: a ``n_trees`` forest's class for each test row, or a row with its ``error``.
+
+    Targets are few and are fitted side by side, each on rows that stay
+    distributed. The class of highest mean probability wins, ties to the
+    alphabetically first. Targets with one class or no training rows give no rows.
+    """
+    spark = split_sets.sparkSession
+    number = F.array_position(F.array(*map(F.lit, CLASSES)), F.col("label")) - 1
+    rows = split_sets.withColumn("class", number.cast("double"))
+    train = rows.filter("not is_test").groupBy("target").agg(F.count_distinct("label").alias("classes"))
+    targets = sorted(r["target"] for r in train.filter("classes > 1").collect())
+    schema = "target string, date date, label string, forest string, error string"
+
+    def votes(target: str) -> DataFrame:
+        own = rows.filter(F.col("target") == target).withColumn("features", array_to_vector("features"))
+        try:
+            forest = fit_forest(own.filter("not is_test").select("date", "class", "features"), seed, n_trees)
+        except Exception as error:  # one target's failure must not end the others
+            return spark.createDataFrame([(target, None, None, None, str(error)[:500])], schema)
+        choice = F.array(*map(F.lit, CLASSES))[F.col("prediction").cast("int")]
+        scored = forest.transform(own.filter("is_test"))
+        return scored.select("target", "date", "label", choice.alias("forest"), F.lit(None).cast("string").alias("error"))
+
+    with ThreadPoolExecutor(max(1, len(targets))) as pool:
+        found = list(pool.map(votes, targets))
+    return reduce(DataFrame.union, found, spark.createDataFrame([], schema))
+
+
+def model_predictions(split_sets: DataFrame, models: tuple[str, ...] = MODELS, seed: int = SEED) -> DataFrame:
     """Per target: fit ``models`` on training rows, predict the test rows.
 
-    Returns (target, date, label, svc, knn, forest); models not asked for
-    are NULL. A target that cannot be trained (no training rows, or one
-    class for a model that needs two) gives no rows and never fails the
-    others. The linear model and the neighbours run in one task per target;
-    the forest's trees are spread over several tasks.
+    Returns (target, date, label, svc, knn, forest, error); models not asked
+    for are NULL. A target that a model fails on has one row without a date and
+    with the error. One that cannot be trained (no training rows, or one class
+    for a model that needs two) has no rows. Neither changes the others.
     """
     parts = []
     if "svc" in models or "knn" in models:
-        parts.append(
-            spread_by(split_sets, "target").groupBy("target").applyInPandas(
-                _linear_knn_task(models), LINEAR_KNN_SCHEMA
-            )
-        )
+        rows = spread_by(row_products(split_sets), "target").groupBy("target")
+        parts.append(rows.applyInPandas(_reporting(_linear_knn_task(models), LINEAR_KNN_SCHEMA), LINEAR_KNN_SCHEMA))
     if "forest" in models:
         parts.append(forest_votes(split_sets, seed))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.join(p, ["target", "date", "label"])
-    for name in MODELS:
-        if name not in out.columns:
-            out = out.withColumn(name, F.lit(None).cast("string"))
-    return out.select("target", "date", "label", *MODELS)
+    parts = [part.checkpoint() for part in parts]
+    failed = reduce(DataFrame.union, [p.filter("error is not null").select("target", "error") for p in parts])
+    failed = failed.groupBy("target").agg(F.min("error").alias("error"))
+    out = reduce(
+        lambda a, b: a.join(b, ["target", "date", "label"]), [p.filter("error is null").drop("error") for p in parts]
+    )
+    out = out.join(failed, "target", "left_anti").unionByName(failed, allowMissingColumns=True)
+    missing = {name: F.lit(None).cast("string") for name in MODELS if name not in out.columns}
+    return out.withColumns(missing).select("target", "date", "label", *MODELS, "error")
+
+
+def ensemble_predictions(split_sets: DataFrame, models: tuple[str, ...] = MODELS, seed: int = SEED) -> DataFrame:
+    """The rows of ``model_predictions`` for the targets on which all models completed."""
+    return model_predictions(split_sets, models, seed).filter("error is null").drop("error")
 
 
 def with_vote(predictions: DataFrame) -> DataFrame:

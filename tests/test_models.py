@@ -6,12 +6,16 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from barwise.models import linear
 from barwise.models.forest import fit_forest
-from barwise.models.linear import fit_linear_svc
+from barwise.models.linear import linear_svc_predict
 from barwise.models.neighbors import knn_predict
 from barwise.operators import ensemble, per_symbol
+from barwise.plans import ensemble_jobs
 
 RNG = np.random.default_rng(7)
 
@@ -43,14 +47,26 @@ def test_linear_svc_separates_three_classes():
     centres = np.array([[3.0, 0.0], [0.0, 3.0], [-3.0, -3.0]])
     labels = np.repeat(np.array(["buy", "hold", "sell"]), 50)
     x = centres[np.repeat(np.arange(3), 50)] + RNG.normal(scale=0.5, size=(150, 2))
-    model = fit_linear_svc(x, labels)
-    assert (model.predict(x) == labels).mean() > 0.97
+    assert (linear_svc_predict(x @ x.T, labels, x @ x.T) == labels).mean() > 0.97
 
 
 def test_linear_svc_two_classes():
     x = np.array([[0.0], [1.0], [3.0], [4.0]])
-    model = fit_linear_svc(x, np.array(["hold", "hold", "buy", "buy"]))
-    assert list(model.predict(np.array([[0.5], [3.5]]))) == ["hold", "buy"]
+    new = np.array([[0.5], [3.5]])
+    found = linear_svc_predict(x @ x.T, np.array(["hold", "hold", "buy", "buy"]), new @ x.T)
+    assert list(found) == ["hold", "buy"]
+
+
+def test_linear_svc_reaches_the_minimum():
+    """No small step in any direction lowers the loss that the weights are chosen for."""
+    x, y = RNG.normal(size=(60, 4)), RNG.choice([-1.0, 1.0], 60)
+    x1 = np.hstack([x, np.ones((60, 1))])
+    w = x1.T @ linear._fit_binary(x1 @ x1.T, y, 1.0)
+
+    def loss(v):
+        return 0.5 * v @ v + np.sum(np.maximum(0, 1 - y * (x1 @ v)) ** 2)
+
+    assert all(loss(w) <= loss(w + 1e-4 * RNG.normal(size=5)) for _ in range(200))
 
 
 def test_knn_matches_brute_force():
@@ -58,7 +74,7 @@ def test_knn_matches_brute_force():
     test = RNG.normal(size=(9, 3))
     labels = RNG.choice(np.array(["buy", "hold", "sell"]), 40)
     order = np.arange(40)
-    got = knn_predict(train, labels, order, test, chunk=4)
+    got = knn_predict(np.linalg.norm(test[:, None] - train, axis=2), labels, order)
     for row, pred in zip(test, got):
         d = np.sqrt(((train - row) ** 2).sum(axis=1))
         nearest = sorted(range(40), key=lambda i: (d[i], order[i]))[:5]
@@ -68,8 +84,7 @@ def test_knn_matches_brute_force():
 
 
 def test_knn_distance_ties_go_to_earlier_row():
-    train = np.array([[1.0], [-1.0], [1.0]])
-    got = knn_predict(train, np.array(["sell", "buy", "hold"]), np.array([2, 0, 1]), np.array([[0.0]]), k=1)
+    got = knn_predict(np.array([[1.0, 1.0, 1.0]]), np.array(["sell", "buy", "hold"]), np.array([2, 0, 1]), k=1)
     assert list(got) == ["buy"]
 
 
@@ -204,7 +219,52 @@ def test_failing_fit_gives_no_rows(monkeypatch):
     monkeypatch.setattr(per_symbol, "fit_forest", fail)
     rows = pd.DataFrame({"symbol": "S", "date": range(4), "role": "train", "label": [0, 1, 0, 1], "seed": 1})
     rows = rows.assign(**dict.fromkeys(per_symbol.MODEL_FEATURES, 0.5))
-    assert per_symbol._forest_task(5)(rows).empty
+    assert per_symbol._forest_task(5, (), per_symbol.PREDICTION_SCHEMA.names)(rows).empty
+
+
+def test_products_and_distances_are_summed_over_blocks(spark):
+    x = RNG.normal(size=(12, 7))
+    rows = [("T", dt.date(2025, 1, 1 + i), list(map(float, v)), "buy", i % 4 == 0) for i, v in enumerate(x)]
+    sets = spark.createDataFrame(rows, "target string, date date, features array<double>, label string, is_test boolean")
+    train = x[[i for i in range(12) if i % 4]]
+    for r in ensemble.row_products(sets, block_size=3).collect():
+        own = x[r.date.day - 1]
+        assert np.allclose(r.products, train @ own)
+        assert np.allclose(r.squares, ((train - own) ** 2).sum(1) if r.is_test else [])
+
+
+def test_a_failing_target_leaves_the_others_as_they_are(spark):
+    """T2 has rows of different lengths, on which every model fails."""
+    def row(t, d, extra=()):
+        return (t, dt.date(2025, 1, 1) + dt.timedelta(days=d), [float(d % 5), float(d % 3), *extra], "buy" if d % 5 > 2 else "sell")
+
+    good = [row("T1", d) for d in range(60)]
+    bad = [row("T2", d, [1.0] * (d % 2)) for d in range(60)]
+    schema = "target string, date date, features array<double>, label string"
+    alone = ensemble.ensemble_predictions(ensemble.with_split(spark.createDataFrame(good, schema)))
+    both = ensemble.model_predictions(ensemble.with_split(spark.createDataFrame(good + bad, schema))).collect()
+    assert [(r.target, r.date) for r in both if r.error] == [("T2", None)]
+    assert sorted(tuple(r)[:-1] for r in both if not r.error) == sorted(tuple(r) for r in alone.collect())
+
+
+def test_figures_over_targets(monkeypatch):
+    """Counts of votes, the mean accuracy and the limit of one half, from given votes."""
+    spark = SparkSession.getActiveSession()
+    votes = [("A", "buy", "buy")] * 2 + [("A", "sell", "buy")] * 2 + [("B", "hold", "hold")] * 3 + [("B", "buy", "hold")]
+    given = spark.createDataFrame(votes, "target string, label string, vote string")
+    monkeypatch.setattr(ensemble_jobs, "ensemble_votes", lambda *_: given)
+    counts = {(r.target, r.vote): r.n for r in ensemble_jobs.vote_counts(spark, "").collect()}
+    assert counts == {("A", "buy"): 4, ("B", "hold"): 4}
+    assert ensemble_jobs.mean_ensemble_accuracy(spark, "").first().mean_accuracy == 0.625
+    assert [tuple(r) for r in ensemble_jobs.accurate_targets(spark, "").collect()] == [("B", 0.75)]
+
+
+def test_no_tree_reaches_the_depth_limit(spark, small_dir):
+    sets = ensemble.with_split(ensemble.mean_impute(ensemble_jobs.training_sets(spark, small_dir, 1)))
+    number = F.when(F.col("label") == "buy", 0.0).when(F.col("label") == "hold", 1.0).otherwise(2.0)
+    train = sets.filter("not is_test").select("date", number.alias("class"), array_to_vector("features").alias("features"))
+    forest = ensemble.fit_forest(train)
+    assert len(forest.trees) == 100 and max(tree.depth for tree in forest.trees) < ensemble.TREE_DEPTH
 
 
 def test_ensemble_figures_agree(spark):
