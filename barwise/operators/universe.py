@@ -21,12 +21,13 @@ def parsed_payloads(payloads: DataFrame) -> DataFrame:
     """Payload rows with the parsed ``data`` array (NULL when unparseable).
 
     The parser stops after the first object, so the body is put inside an
-    outer one, where any text after it is an error.
+    outer one, where text after it is an error or gives a second key.
     """
     strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     outer = T.StructType([T.StructField("body", CONSTITUENT_BODY)])
-    parsed = F.from_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit("}")), outer, strict)
-    return payloads.withColumn("data", parsed["body"]["data"])
+    text = F.concat(F.lit('{"body":'), F.col("body"), F.lit("}"))
+    alone = F.size(F.json_object_keys(text)) == 1
+    return payloads.withColumn("data", F.when(alone, F.from_json(text, outer, strict)["body"]["data"]))
 
 
 def constituents(payloads: DataFrame) -> DataFrame:

@@ -75,18 +75,18 @@ def forest_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_symbol.test_accuracy(_predictions(trainable_rows(spark, data_dir), None))
 
 
-def _status(spark: SparkSession, data_dir: str, window: DataFrame, num_symbols: int) -> DataFrame:
-    head = universe.universe_head(common.universe_rows(spark, data_dir), num_symbols)
+def _status(spark: SparkSession, data_dir: str, window: DataFrame, num_stocks: int) -> DataFrame:
+    head = universe.universe_head(common.universe_rows(spark, data_dir), num_stocks)
     trainable = screen.drop_incomplete(window)
     return screen.symbol_status(universe.listed_symbols(head), window, trainable, screen.scoring_rows(window))
 
 
 def status_table(
-    spark: SparkSession, data_dir: str, out: str | None = None, num_symbols: int = universe.HEAD_SIZE
+    spark: SparkSession, data_dir: str, out: str | None = None, num_stocks: int = universe.HEAD_SIZE
 ) -> DataFrame:
-    """Status of each index's first ``num_symbols`` symbols, written alongside the report."""
+    """Status of each index's first ``num_stocks`` symbols, written alongside the report."""
     root = out or fresh_dir(spark, "screen")
-    status = _status(spark, data_dir, window_rows(spark, data_dir), num_symbols)
+    status = _status(spark, data_dir, window_rows(spark, data_dir), num_stocks)
     path = f"{root}/symbol_status"
     status.write.mode("overwrite").parquet(path)
     return spark.read.schema(status.schema).parquet(path)
@@ -114,25 +114,25 @@ def _scores(status: DataFrame, window: DataFrame, only: DataFrame | None = None)
     )
 
 
-def symbol_scores(spark: SparkSession, data_dir: str, num_symbols: int = universe.HEAD_SIZE) -> DataFrame:
+def symbol_scores(spark: SparkSession, data_dir: str, num_stocks: int = universe.HEAD_SIZE) -> DataFrame:
     """Train, evaluate and score every ok symbol, with its screen flag."""
     window = window_rows(spark, data_dir).checkpoint()
-    scores = _scores(_status(spark, data_dir, window, num_symbols), window)
+    scores = _scores(_status(spark, data_dir, window, num_stocks), window)
     return scores.select("symbol", "accuracy", "prediction", "confidence", "passes_screen", "status")
 
 
 def reverse_time_screen(
-    spark: SparkSession, data_dir: str, out: str | None = None, num_symbols: int | None = None
+    spark: SparkSession, data_dir: str, out: str | None = None, num_stocks: int | None = None
 ) -> DataFrame:
     """The screen on rows ordered newest first, which scores each symbol's oldest complete row.
 
     In that order every indicator looks ahead in time, so this shows what a
     screen returns when its input is sorted the wrong way; it is not a forecast.
-    All listed symbols take part unless ``num_symbols`` keeps the first of each
+    All listed symbols take part unless ``num_stocks`` keeps the first of each
     index. The accepted ones are written to ``out``/report, also when none is.
     """
     rows = common.universe_rows(spark, data_dir)
-    listed = universe.listed_symbols(rows if num_symbols is None else universe.universe_head(rows, num_symbols))
+    listed = universe.listed_symbols(rows if num_stocks is None else universe.universe_head(rows, num_stocks))
     bars = common.bar_values(spark, data_dir).join(listed, "symbol", "left_semi")
     # Training, scoring and flags all start from these rows.
     kept = screen.drop_incomplete(screen.window_features(bars, AS_OF, LOOKBACK_DAYS, order="desc")).checkpoint()
@@ -196,9 +196,9 @@ def predict_stocks(
     as_of: dt.date = AS_OF,
     lookback_days: int = LOOKBACK_DAYS,
     skip_if_empty: bool = False,
-    num_symbols: int = universe.HEAD_SIZE,
+    num_stocks: int = universe.HEAD_SIZE,
 ) -> DataFrame:
-    """The whole screen over the first ``num_symbols`` symbols of each index.
+    """The whole screen over the first ``num_stocks`` symbols of each index.
 
     Reads the stored bars table and universe table (building both from the
     landed tables when no location is given), writes the status table and
@@ -214,7 +214,7 @@ def predict_stocks(
     stored = bars_table.read_bars(spark, bars_root).select(
         "symbol", "date", "open", "high", "low", "close", "adjclose", "volume"
     )
-    listed = universe.listed_symbols(universe.universe_head(tables.read_universe(spark, universe_path), num_symbols))
+    listed = universe.listed_symbols(universe.universe_head(tables.read_universe(spark, universe_path), num_stocks))
     window = screen.window_features(stored, as_of, lookback_days).persist()
     try:
         trainable = screen.drop_incomplete(window)

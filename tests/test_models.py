@@ -195,7 +195,7 @@ def test_signal_report_of_a_rising_symbol(spark):
     assert row.Current_Price == closes[-1] and abs(row.SMA20 - mean) < 1e-9
     assert abs(row.Distance_to_SMA20 - (closes[-1] - mean)) < 1e-9
     assert row.Accuracy == round(row.Accuracy, 2) > 0.8 and 0.5 < row.Confidence <= 1
-    assert screen_jobs.predict_stocks(spark, "", out=f"{root}/none", num_symbols=0, **inputs).count() == 0
+    assert screen_jobs.predict_stocks(spark, "", out=f"{root}/none", num_stocks=0, **inputs).count() == 0
 
 
 def test_report_rounds_ties_to_even(spark):
