@@ -72,6 +72,9 @@ QUERY_FILES: dict[str, str] = {
     "featuresets_zero_filled": "featuresets_zero_filled",
     "bars_as_of": "bars_as_of",
     "bars_history": "bars_history",
+    "risk_report": "risk_report",
+    "screen_tuning": "screen_tuning",
+    "sector_performance": "sector_performance",
     "adjusted_history": "adjusted_history",
     "index_membership_history": "index_membership_history",
     "candlestick_chart": "candlestick_chart",

@@ -9,6 +9,7 @@ from barwise.plans import (
     indicator_jobs,
     ingest_jobs,
     panel_jobs,
+    research_jobs,
     screen_jobs,
     universe_jobs,
 )
@@ -65,6 +66,10 @@ JOBS = {
     "adjusted_history": ingest_jobs.adjusted_history,
     "index_membership_history": universe_jobs.membership_history,
     "candlestick_chart": indicator_jobs.candlestick_chart,
+    "bars_history": ingest_jobs.bars_history,
+    "risk_report": research_jobs.risk_report,
+    "screen_tuning": research_jobs.screen_tuning,
+    "sector_performance": research_jobs.sector_performance,
 }
 
 # Jobs whose input handling (dirty rows, repeats, payload errors) the odd
@@ -73,6 +78,7 @@ ODD_TOO = {
     "bars", "feed_quality", "deliveries", "constituents", "universe", "skipped_symbols",
     "resample_ohlc", "features", "session_gaps", "correlation_matrix", "symbol_status", "mean_impute",
     "adjusted_history", "index_membership_history", "candlestick_chart",
+    "risk_report", "screen_tuning", "sector_performance",
 }
 
 
