@@ -15,7 +15,7 @@ from barwise.operators import adjustment, ingest, merge, sessions
 from barwise.plans import common
 from barwise.session import fresh_dir
 from barwise.sources import bars_table, csv_layouts, tables
-from barwise.streaming import history, replay, upsert
+from barwise.streaming import alerts, history, replay, upsert
 
 MERGE_CUTOFF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -57,6 +57,13 @@ def bars_history(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return history.run_history(spark, f"{root}/landing", f"{root}/table")
 
 
+def screen_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every delivery screened as it lands, from the feed replayed as a stream in landing order."""
+    root = root or fresh_dir(spark, "screen_alerts")
+    replay.land_feed(tables.read_price_feed(spark, data_dir), f"{root}/landing")
+    return alerts.run_alerts(spark, f"{root}/landing", f"{root}/table")
+
+
 def delivery_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivery: file, symbol, fetch day and ticker status."""
     return ingest.deliveries(tables.read_price_feed(spark, data_dir))

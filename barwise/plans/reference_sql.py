@@ -72,6 +72,7 @@ QUERY_FILES: dict[str, str] = {
     "featuresets_zero_filled": "featuresets_zero_filled",
     "bars_as_of": "bars_as_of",
     "bars_history": "bars_history",
+    "screen_alerts": "screen_alerts",
     "risk_report": "risk_report",
     "screen_tuning": "screen_tuning",
     "sector_performance": "sector_performance",

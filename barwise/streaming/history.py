@@ -6,14 +6,8 @@ deliveries alone, so each micro-batch stores its deliveries and works out anew
 the versions of the quarters that they touch, usually the newest two or three.
 A delivery that lands late thus takes the place that its fetch time gives it.
 
-Both tables lie in one folder for each micro-batch and are only ever added to::
-
-    <root>/deliveries/batch=<n>/quarter=<yyyy-q>/
-    <root>/versions/batch=<n>/quarter=<yyyy-q>/
-
-A quarter's versions are those of its newest batch. A batch that is repeated
-after a restart writes its own folders again, with the same rows. A table
-belongs to the stream checkpoint that numbers its batches.
+Deliveries and versions are only ever added to; a quarter's versions are those
+of its newest batch.
 """
 
 from __future__ import annotations
@@ -24,6 +18,7 @@ from pyspark.sql import types as T
 
 from barwise.operators.ingest import normalize_feed
 from barwise.schemas import BARS, VALUE_COLUMNS
+from barwise.streaming.batches import read_newest, read_touched, write_batch
 from barwise.streaming.upsert import feed_stream
 
 VERSIONS = T.StructType([
@@ -35,8 +30,6 @@ VERSIONS = T.StructType([
     *(BARS[name] for name in VALUE_COLUMNS),
 ])
 
-_PLACE = [T.StructField("batch", T.LongType()), T.StructField("quarter", T.StringType())]
-
 
 def bar_versions(deliveries: DataFrame) -> DataFrame:
     """Versions of each bar from its deliveries, which may repeat.
@@ -55,36 +48,17 @@ def bar_versions(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    rows = spark.read.schema(T.StructType([*schema.fields, *_PLACE])).option("basePath", path)
-    return rows.parquet(path)
-
-
 def merge_deliveries(feed_rows: DataFrame, batch: int, root: str) -> None:
     """Store a batch of feed rows and renew the versions of the quarters that it touches."""
-    spark = feed_rows.sparkSession
     quarter = F.concat_ws("-", F.year("date"), F.quarter("date"))
-    rows = normalize_feed(feed_rows).distinct().withColumn("quarter", quarter)
-    _write(rows, f"{root}/deliveries/batch={batch}")
-    stored = _table(spark, f"{root}/deliveries", BARS).filter(F.col("batch") <= batch)
-    # One short name for each quarter of the covered years; it prunes the folders to read.
-    touched = [r["quarter"] for r in stored.filter(F.col("batch") == batch).select("quarter").distinct().collect()]
-    stored = stored.filter(F.col("quarter").isin(touched))
-    _write(bar_versions(stored).withColumn("quarter", quarter), f"{root}/versions/batch={batch}")
-
-
-def _write(rows: DataFrame, folder: str) -> None:
-    """Write one folder for each quarter, with as many files as the rows need."""
-    rows.repartition("quarter", F.pmod(F.xxhash64("symbol"), F.lit(8))).write.mode("overwrite").partitionBy(
-        "quarter"
-    ).parquet(folder)
+    write_batch(normalize_feed(feed_rows).distinct(), f"{root}/deliveries", batch, quarter)
+    stored = read_touched(feed_rows.sparkSession, f"{root}/deliveries", BARS, batch)
+    write_batch(bar_versions(stored), f"{root}/versions", batch, quarter)
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
-    """The versions as of the last batch. Read them when no batch is being written."""
-    rows = _table(spark, f"{root}/versions", VERSIONS)
-    newest = rows.groupBy("quarter").agg(F.max("batch").alias("batch"))
-    return rows.join(F.broadcast(newest), ["quarter", "batch"], "left_semi").select(*VERSIONS.names)
+    """The versions as of the last batch."""
+    return read_newest(spark, f"{root}/versions", VERSIONS)
 
 
 def run_history(spark: SparkSession, landing_dir: str, root: str, files_per_trigger: int = 16) -> DataFrame:

@@ -201,7 +201,14 @@ def test_universe_drops_index_record_and_repeats(spark):
     assert [(r.position, r.symbol) for r in out] == [(1, "AAA.QS"), (2, "B&B.QS")]
 
 
-@pytest.mark.parametrize("body", ['{"name": "IDX 3", "data": [{"symbol": "AA', "<html>busy</html>", None])
+@pytest.mark.parametrize(
+    "body",
+    [
+        '{"name": "IDX 3", "data": [{"symbol": "AA', "<html>busy</html>", None,
+        '{"data": [{"symbol": "AA"}]} trailing', '{"data": [{"symbol": "AA"}]}, "x": 1',
+        '{"data": [{"symbol": "AA"}]}, "body": {"data": []}',
+    ],
+)
 def test_bad_payloads_are_skipped(spark, body):
     payloads, exchanges = _payload_frames(spark, [], body=body)
     assert universe.universe(payloads, exchanges).count() == 0

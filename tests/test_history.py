@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from barwise.schemas import PRICE_FEED
-from barwise.streaming import history, replay
+from barwise.sources import tables
+from barwise.streaming import alerts, history, replay
 
 UTC = dt.timezone.utc
 
@@ -70,3 +73,20 @@ def test_landed_files_are_dated_by_month(spark, tmp_path):
     files = list(tmp_path.glob("landing/month=*/*.parquet"))
     months = [file.parent.name for file in sorted(files, key=lambda f: f.stat().st_mtime)]
     assert months == sorted(months) and len(set(months)) > 1
+
+
+def test_alerts_do_not_depend_on_landings(spark, small_dir, tmp_path):
+    """One symbol's real deliveries, landed at once or with the newest half first."""
+    feed = tables.read_price_feed(spark, small_dir)
+    symbol = feed.groupBy("source_file").count().orderBy(F.desc("count"), "source_file").first()["source_file"][-10:]
+    feed = feed.filter(F.col("source_file").endswith(symbol)).checkpoint()
+    middle = feed.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
+    found = []
+    for name, parts in (("once", [feed]), ("newest first", [feed.filter(F.col("fetched_at") > middle), feed.filter(F.col("fetched_at") <= middle)])):
+        for i, part in enumerate(parts):
+            replay.land_feed(part, f"{tmp_path}/{name}/landing/{i}")
+            rows = alerts.run_alerts(spark, f"{tmp_path}/{name}/landing", f"{tmp_path}/{name}/table")
+        found.append(sorted(tuple(r) for r in rows.collect()))
+    assert found[0] == found[1] and len(found[0]) > 3
+    kept = spark.read.parquet(f"{tmp_path}/once/table/alerts").count()
+    assert kept == sum(row[-1] for row in found[0])

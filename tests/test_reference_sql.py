@@ -67,6 +67,7 @@ JOBS = {
     "index_membership_history": universe_jobs.membership_history,
     "candlestick_chart": indicator_jobs.candlestick_chart,
     "bars_history": ingest_jobs.bars_history,
+    "screen_alerts": ingest_jobs.screen_alerts,
     "risk_report": research_jobs.risk_report,
     "screen_tuning": research_jobs.screen_tuning,
     "sector_performance": research_jobs.sector_performance,
