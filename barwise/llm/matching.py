@@ -47,6 +47,10 @@ CONTEXT_SHARE = 5e-7
 #: Share of the corpus' words above which a word is looked up without a join.
 WORD_SHARE = 2e-6
 
+#: Bytes of text that a task counts, and that it scores, at a time. Each byte takes some 40 more
+#: on the way; counts of larger slices are fewer.
+COUNTED_BYTES, SCORED_BYTES = 2 << 20, 1 << 20
+
 #: Byte strings are handled in blocks of this size, so that the arrays stay in the CPU's cache.
 BLOCK = 1 << 18
 
@@ -109,7 +113,7 @@ def _inner(bounds: np.ndarray, size: int) -> np.ndarray:
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words with their counts, and contexts with the byte that follows and their counts."""
-    for batch in texts.slices(batches, "text"):
+    for batch in texts.slices(batches, "text", COUNTED_BYTES):
         lists, words = _normal(batch.column("text"))
         times = pa.array(np.bincount(words.codes, minlength=len(words.vocabulary)))
         yield pa.RecordBatch.from_arrays(
@@ -336,7 +340,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         trie, frequent, times, tokens, distinct = ends.value
         unit = np.log10(tokens + distinct + 1.0)
         times = np.append(times, 0)
-        for batch in texts.slices(batches, "text"):
+        for batch in texts.slices(batches, "text", SCORED_BYTES):
             size = batch.num_rows
             lists, words = _normal(batch.column("text"))
             at = pc.fill_null(pc.index_in(words.vocabulary, frequent), len(frequent)).to_numpy(zero_copy_only=False)
@@ -348,7 +352,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             data, bounds = _stream(lists)
             sums, sent = np.zeros(size), []
             inner = _inner(bounds, len(data))
-            text = np.repeat(np.arange(size), np.diff(bounds))
+            text = np.repeat(np.arange(size, dtype=np.int32), np.diff(bounds))
             for start in range(ORDER, len(data), BLOCK):
                 end = min(start + BLOCK, len(data))
                 used = inner[start:end]
