@@ -47,7 +47,7 @@ def walk_forward(
     scored = screen.sma_screen(screen.scoring_rows(window, _SCREEN), keep=[*_SCREEN, "realized_return"]).checkpoint()
     passing = scored.filter("passes_screen").select(*_SCREEN, "symbol")
     # Only what passes is trained: a forest depends on the rows of its own window alone.
-    rows = window.join(passing, [*_SCREEN, "symbol"], "left_semi")
+    rows = window.join(passing, [*_SCREEN, "symbol"], "left_semi").checkpoint()
     trainable = splits.shuffled_split(screen.drop_incomplete(rows), test_fraction, within=_SCREEN)
     forests = per_symbol.forest_predictions(
         trainable.filter("not is_test"), screen.scoring_rows(rows, _SCREEN), within=_SCREEN
