@@ -7,12 +7,29 @@ from pyspark.sql import functions as F
 
 from barwise.session import fresh_dir
 
+#: A key is frequent if it has more than one row in so many; so at most as many keys are.
+FREQUENT_EVERY = 10_000
 
-def _large_star(links: DataFrame) -> DataFrame:
+
+def join_per_key(rows: DataFrame, table: DataFrame, key: str, total: int) -> DataFrame:
+    """Join ``rows`` with a table of one row a key, whose column ``members`` counts the key's rows.
+
+    Frequent keys, ``FREQUENT_EVERY`` at most, are broadcast, so the rows of a
+    key that holds a large share of all ``total`` rows stay where they are.
+    Only the others are shuffled.
+    """
+    frequent = F.col("members") > total / FREQUENT_EVERY
+    few = table.filter(frequent)
+    others = rows.join(F.broadcast(few.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(few), key).unionByName(others.join(table.filter(~frequent), key))
+
+
+def _large_star(links: DataFrame, count: int) -> DataFrame:
     """Connect every node's larger neighbours to the smallest node next to it."""
     both = links.union(links.select("b", "a"))
-    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"), F.count("*").alias("members"))
+    moved = join_per_key(both.filter("b > a"), least, "a", 2 * count)
+    return moved.select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -27,17 +44,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of node numbers; direction, repeats and links of
     a node to itself do not matter, links with a null are ignored. Each step
-    only sends a node's minimum to its neighbours, so a node with many links
-    is never gathered in one place; results go to the shared folder after each
+    only sends a node's minimum to its neighbours, and nodes with a large share
+    of all links get theirs by broadcast, so no node's links are gathered in one
+    place; results go to the shared folder after each
     step. Steps grow with the logarithm of the number of nodes.
     """
     spark, folder = links.sparkSession, fresh_dir(links.sparkSession, "components")
     links = links.toDF("a", "b").dropna().filter("a != b")
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before, step = None, 0
+    before, state, step = None, (0, 0), 0
     while True:
         path = f"{folder}/step{step}"
-        (links if not step else _small_star(_large_star(links))).write.parquet(path)
+        (links if not step else _small_star(_large_star(links, state[0]))).write.parquet(path)
         links = spark.read.parquet(path)
         state = tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
         if state == before or not state[0]:

@@ -13,6 +13,7 @@ phrase are left out of the index; this changes no result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,13 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm import texts
+from barwise.session import fresh_dir
 from barwise.sources.tables import table_path
 
 #: Words of a phrase; an item with fewer is one phrase.
 WINDOW = 10
 
-#: Bytes of test texts that are sent to every task at most; larger benchmarks are checked in parts.
-MOST_BENCHMARK_BYTES = 64 << 20
+#: Bytes of test texts, about, whose phrases every task holds at a time; a larger benchmark takes several passes.
+PART_BYTES = 8 << 20
+
+#: Columns that the search adds.
+FOUND = ["n_words", "n_hit", "items", "spans"]
 
 #: Every so many positions of a shard the suffix array keeps a sample.
 SAMPLING = 8
@@ -53,27 +58,35 @@ class Index(NamedTuple):
     samples: np.ndarray  # text position of a suffix, or -1
 
 
-def phrases_of(benchmark: DataFrame, window: int = WINDOW) -> Phrases:
-    """Phrases of all items (``item_id``, ``text``); null texts have none, null ids are ignored."""
-    usable = benchmark.filter("item_id is not null and text is not null").select("item_id", "text")
-    size = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MOST_BENCHMARK_BYTES:
-        raise ValueError(f"{size} bytes of test texts; check the benchmark in parts of {MOST_BENCHMARK_BYTES}")
-    items = usable.toArrow().combine_chunks()
+def phrases_of(items: pa.Table, window: int = WINDOW) -> Phrases:
+    """Phrases of test items (``item_id``, ``text``)."""
     column = items.column("text").combine_chunks() if items.num_rows else pa.array([], pa.string())
     words = texts.split_words(column, letters_only=True)
-    found: dict[tuple[int, ...], set[int]] = {}
-    for i, item in enumerate(items.column("item_id").to_pylist()):
-        codes = (words.codes[words.bounds[i] : words.bounds[i + 1]] + 1).tolist()
-        for start in range(max(1, len(codes) - window + 1) if codes else 0):
-            found.setdefault(tuple(codes[start : start + window]), set()).add(item)
-    table = np.zeros((len(found), window), np.int64)
-    for row, phrase in zip(table, found):
-        row[window - len(phrase) :] = phrase
-    held = pa.array([sorted(x) for x in found.values()], pa.list_(pa.int64()))
+    lengths = np.diff(words.bounds)
+    count = np.where(lengths == 0, 0, np.maximum(1, lengths - window + 1))
+    item = np.repeat(np.arange(len(lengths)), count)
+    first = np.arange(len(item)) + (words.bounds[:-1] - (np.cumsum(count) - count))[item]
+    before = first + np.minimum(lengths, window)[item] - window
+    table = np.zeros((len(item), window), np.int32)
+    for i in range(window):
+        inside = before + i >= first
+        table[inside, i] = words.codes[(before + i)[inside]] + 1
+    table, phrase = np.unique(table, axis=0, return_inverse=True)
+    ids = items.column("item_id").to_numpy().astype(np.int64)[item]
+    owners = np.unique(np.stack([phrase.reshape(-1), ids], 1), axis=0)
+    bounds = np.searchsorted(owners[:, 0], np.arange(len(table) + 1))
+    held = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(owners[:, 1]))
     return Phrases(words.vocabulary, table, (table > 0).sum(1), held)
 
 
+def benchmark_parts(benchmark: DataFrame) -> list[DataFrame]:
+    """The usable items, dealt out so that each part has about ``PART_BYTES`` of text."""
+    usable = benchmark.filter("item_id is not null and text is not null").select("item_id", "text")
+    size = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(1, math.ceil(size / PART_BYTES))
+    return [usable.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) for part in range(parts)]
+
+
 def suffix_array(codes: np.ndarray) -> np.ndarray:
     """Order of all suffixes by prefix doubling; every 0 is smaller than the next one and than all words."""
     ends = codes == 0
@@ -171,17 +184,12 @@ def occurrences(words: texts.Words, phrases: Phrases) -> tuple[np.ndarray, np.nd
     return phrase, origin[at]
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Mark what documents with a ``text`` share with test items.
-
-    Adds ``n_words``; ``n_hit``, the words inside any occurrence of a phrase;
-    ``items``, the ids of the items concerned, ascending; and ``spans``, the
-    merged stretches of characters to remove. Words are runs of letters, digits
-    and non-ASCII characters, compared with A-Z lower-cased. Null and empty
-    texts have no words. All rows and other columns stay.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(phrases_of(benchmark, window))
-    kept = docs.drop("n_words", "n_hit", "items", "spans")
+def _mark(docs: DataFrame, phrases: Phrases, names: list[str]) -> DataFrame:
+    """Add the four columns of ``FOUND`` under ``names``, or add to them where an earlier pass left them."""
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(phrases)
+    again = names[0] in docs.columns
+    others = [f for f in docs.schema.fields if f.name not in names]
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,46 +201,77 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
             change = np.bincount(at, minlength=len(words.codes) + 1)
             change -= np.bincount(at + phrases.sizes[phrase], minlength=len(words.codes) + 1)
             hit = np.cumsum(change)[:-1] > 0
-            n_hit = texts.run_sums(hit.astype(np.int64), words.bounds)
+            items: list[list[int]] = batch.column(names[2]).to_pylist() if again else [[] for _ in range(batch.num_rows)]
+            places: dict[int, list[tuple[int, int]]] = {}
+            for i in [i for i, held in enumerate(items) if held]:
+                places[i] = [m.span() for m in texts.LETTER_WORD.finditer(column[i].as_py())]
+                starts = [a for a, _ in places[i]]
+                for s in batch.column(names[3])[i].as_py():
+                    a, b = np.searchsorted(starts, [s["start"], s["end"]]) + words.bounds[i]
+                    hit[a:b] = True
             row = np.searchsorted(words.bounds, at, "right") - 1
-            items: list[list[int]] = [[] for _ in range(batch.num_rows)]
-            spans: list[list[dict]] = [[] for _ in range(batch.num_rows)]
-            pairs = np.unique(np.stack([row, phrase], 1), axis=0)
-            for i, p in pairs.tolist():
+            for i, p in np.unique(np.stack([row, phrase], 1), axis=0).tolist():
                 items[i] += phrases.items[p].as_py()
+            n_hit = texts.run_sums(hit.astype(np.int64), words.bounds)
+            spans: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for i in np.flatnonzero(n_hit).tolist():
                 items[i] = sorted(set(items[i]))
                 inside = np.concatenate([[0], hit[words.bounds[i] : words.bounds[i + 1]], [0]])
                 edges = np.flatnonzero(np.diff(inside)).reshape(-1, 2).tolist()
-                found = [m.span() for m in texts.LETTER_WORD.finditer(column[i].as_py())]
+                found = places.get(i) or [m.span() for m in texts.LETTER_WORD.finditer(column[i].as_py())]
                 spans[i] = [{"start": found[a][0], "end": found[b - 1][1]} for a, b in edges]
-            added = {
-                "n_words": pa.array(np.diff(words.bounds)),
-                "n_hit": pa.array(n_hit),
-                "items": pa.array(items, pa.list_(pa.int64())),
-                "spans": pa.array(spans, span),
-            }
-            for name, values in added.items():
-                batch = batch.append_column(name, values)
-            yield batch
+            added = [
+                pa.array(np.diff(words.bounds)),
+                pa.array(n_hit),
+                pa.array(items, pa.list_(pa.int64())),
+                pa.array(spans, span),
+            ]
+            kept = [batch.column(f.name) for f in others]
+            yield pa.RecordBatch.from_arrays([*kept, *added], [*(f.name for f in others), *names])
+
+    types = ["long", "long", "array<long>", "array<struct<start:int,end:int>>"]
+    added = spark.createDataFrame([], ", ".join(f"`{n}` {t}" for n, t in zip(names, types))).schema
+    return docs.mapInArrow(run, type(added)([*others, *added.fields]))
+
+
+def _search_all(docs: DataFrame, benchmark: DataFrame, window: int, names: list[str]) -> DataFrame:
+    """One pass over the documents for each part of the benchmark, each written before the next starts."""
+    spark = docs.sparkSession
+    for number, part in enumerate(benchmark_parts(benchmark)):
+        if number:
+            path = fresh_dir(spark, "decontaminate")
+            docs.write.parquet(path)
+            docs = spark.read.parquet(path)
+        docs = _mark(docs, phrases_of(part.toArrow(), window), names)
+    return docs
+
 
-    fields = "n_words long, n_hit long, items array<long>, spans array<struct<start:int,end:int>>"
-    added = docs.sparkSession.createDataFrame([], fields).schema
-    return kept.mapInArrow(run, type(added)([*kept.schema.fields, *added.fields]))
+def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Mark what documents with a ``text`` share with test items.
+
+    Adds ``n_words``; ``n_hit``, the words inside any occurrence of a phrase;
+    ``items``, the ids of the items concerned, ascending; and ``spans``, the
+    merged stretches of characters to remove. Columns of these names are
+    replaced. Words are runs of letters, digits and non-ASCII characters,
+    compared with A-Z lower-cased. Null and empty texts have no words, items
+    without an id or text no phrases. All rows and other columns stay. The
+    benchmark may have any size.
+    """
+    return _search_all(docs.drop(*FOUND), benchmark, window, FOUND)
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Take every stretch that ``find_leaks`` finds out of ``text``; rows and columns stay as they are."""
-    found = find_leaks(docs, benchmark, window).drop("n_words", "n_hit", "items")
-    fields = [f for f in found.schema.fields if f.name != "spans"]
+    names = [texts.free_name(docs.columns, n) for n in FOUND]
+    found = _search_all(docs, benchmark, window, names)
+    fields = [f for f in found.schema.fields if f.name not in names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cleaned = texts.to_list(batch.column("text"))
-            leaking = pc.greater(pc.list_value_length(batch.column("spans")), 0)
+            cleaned, listed = texts.to_list(batch.column("text")), batch.column(names[3])
+            leaking = pc.greater(pc.list_value_length(listed), 0)
             for i in np.flatnonzero(leaking.to_numpy(zero_copy_only=False)).tolist():
-                spans = [(s["start"], s["end"]) for s in batch.column("spans")[i].as_py()]
-                cleaned[i] = texts.without(cleaned[i], spans)
+                cleaned[i] = texts.without(cleaned[i], [(s["start"], s["end"]) for s in listed[i].as_py()])
             columns = [pa.array(cleaned, pa.string()) if f.name == "text" else batch.column(f.name) for f in fields]
             yield pa.RecordBatch.from_arrays(columns, [f.name for f in fields])
 

@@ -2,9 +2,11 @@
 
 Every document becomes the set of its word shingles. Documents with equal sets
 are one from then on. Many universal hash minima of a set are cut into bands;
-sets that agree in a band are candidates. A band's members are linked to its
-smallest document only, which keeps all candidates in one group of connected
-sets without listing pairs. Inside a group all sets are compared in full: in
+sets that agree in a band are candidates. Where only two sets agree, which is
+how chance brings unrelated ones together, their signatures are compared, and
+the pair is dropped if too few minima are equal. The members of a larger band
+are linked to its smallest document only, which keeps all candidates in one
+group of connected sets without listing pairs. Inside a group all sets are compared in full: in
 one task if the group is small, otherwise in blocks, first each block with
 some common members, then what is still alone with every block. So a link is
 never lost to a cap, and no group has to fit into one task.
@@ -21,12 +23,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm import texts
-from barwise.llm.components import connected_components
+from barwise.llm.components import connected_components, join_per_key
 from barwise.session import fresh_dir
 from barwise.sources.tables import table_path
 
-#: Bands and minima in each: sets with a similarity of 0.8 are missed once in 190,000 times.
-BANDS, ROWS = 40, 6
+#: Bands and minima in each. Sets with a similarity of 0.8 are missed once in 180,000 times; those
+#: with one of 0.02, as unrelated texts have, agree in a band once in 600 billion times.
+BANDS, ROWS = 66, 8
+
+#: Minima of a signature, a byte each, and the share of equal ones from which on two sets are compared
+#: in full: six standard errors below the least similarity.
+SIGNATURE, AGREEMENT = 256, 0.65
 
 #: Least similarity (intersection by union) of a link, in hundredths.
 SIMILARITY = 80
@@ -60,8 +67,8 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return joined, np.concatenate([[0], np.cumsum(sizes)])
 
 
-def band_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each non-empty set (a row), one key a band, from its universal hash minima."""
+def band_keys(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each non-empty set (a row), one key a band from its universal hash minima, and its signature."""
     random = np.random.default_rng(20240229)
     factors = random.integers(0, 1 << 32, BANDS * ROWS, np.uint32) | np.uint32(1)
     shifts = random.integers(0, 1 << 32, BANDS * ROWS, np.uint32)
@@ -79,7 +86,7 @@ def band_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         for row in range(ROWS):
             key = texts.mix(key + minima[band * ROWS + row])
         keys[:, band] = key
-    return keys
+    return keys, minima[:SIGNATURE].astype(np.uint8).T
 
 
 def _signatures(size: int):
@@ -89,21 +96,36 @@ def _signatures(size: int):
             counts = np.diff(bounds)
             some = np.flatnonzero(counts)
             keys = np.zeros((len(counts), BANDS), np.uint64)
+            signatures = np.zeros((len(counts), SIGNATURE), np.uint8)
             digests = np.zeros((2, len(counts)), np.uint64)
             if len(some):
                 starts = np.append(bounds[some], bounds[-1])
-                keys[some] = band_keys(hashes, starts)
+                keys[some], signatures[some] = band_keys(hashes, starts)
                 digests[0, some] = np.add.reduceat(texts.mix(hashes), starts[:-1])
                 digests[1, some] = np.bitwise_xor.reduceat(texts.mix(hashes + np.uint64(1)), starts[:-1])
             lists = pa.ListArray.from_arrays(
                 pa.array(np.arange(len(counts) + 1) * BANDS, pa.int32()), pa.array(keys.reshape(-1).view(np.int64))
             )
-            columns = [batch.column("doc_id"), pa.array(counts), *(pa.array(d.view(np.int64)) for d in digests), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "d1", "d2", "bands"])
+            offsets = pa.py_buffer(np.arange(len(counts) + 1, dtype=np.int32) * np.int32(SIGNATURE))
+            packed = pa.BinaryArray.from_buffers(pa.binary(), len(counts), [None, offsets, pa.py_buffer(signatures)])
+            columns = [batch.column("doc_id"), pa.array(counts), *(pa.array(d.view(np.int64)) for d in digests)]
+            names = ["doc_id", "n_shingles", "d1", "d2", "bands", "signature"]
+            yield pa.RecordBatch.from_arrays([*columns, lists, packed], names)
 
     return run
 
 
+def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose signatures have enough equal minima."""
+    for batch in batches:
+        one, other = (
+            np.frombuffer(b"".join(batch.column(n).to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+            for n in ("signature", "other")
+        )
+        equal = (one == other).mean(1) >= AGREEMENT
+        yield batch.select(["node", "least"]).filter(pa.array(equal))
+
+
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.slices(batches, "text"):
@@ -161,7 +183,7 @@ def link_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
     spark = docs.sparkSession
     folder = fresh_dir(spark, "near_copies")
     docs = docs.select("doc_id", "text")
-    fields = "doc_id long, n_shingles long, d1 long, d2 long, bands array<long>"
+    fields = "doc_id long, n_shingles long, d1 long, d2 long, bands array<long>, signature binary"
     docs.mapInArrow(_signatures(shingle_words), fields).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
     usable = signed.filter("n_shingles > 0 and doc_id is not null")
@@ -172,9 +194,18 @@ def link_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
     # A node's own row; a repeated row of it only repeats its links.
     owners = usable.join(nodes.select("node"), F.col("doc_id") == F.col("node"), "left_semi")
     members = owners.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band"))
-    least = members.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-    candidates = members.join(least.filter("least < most").select("band", "least"), "band")
-    clusters = connected_components(candidates.select("node", "least")).withColumnRenamed("component", "cluster")
+    least = members.groupBy("band").agg(
+        F.min("node").alias("least"), F.max("node").alias("most"), F.count("*").alias("members")
+    )
+    least.filter("least < most").write.parquet(f"{folder}/bands")
+    bands = spark.read.parquet(f"{folder}/bands")
+    pairs = bands.filter("members = 2").select(F.col("most").alias("node"), "least").distinct()
+    signatures = owners.select(F.col("doc_id").alias("node"), "signature")
+    pairs = pairs.join(signatures, "node").join(signatures.toDF("least", "other"), "least")
+    pairs = pairs.select("node", "least", "signature", "other").mapInArrow(_agreeing, "node long, least long")
+    shared = join_per_key(members, bands.filter("members > 2"), "band", nodes.count() * BANDS)
+    candidates = shared.select("node", "least").union(pairs)
+    clusters = connected_components(candidates).withColumnRenamed("component", "cluster")
     sized = clusters.join(nodes, "node").groupBy("cluster").agg(F.sum("n_shingles").alias("total"))
     blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
     clusters = clusters.join(sized.select("cluster", blocks.alias("blocks")), "cluster")
@@ -210,7 +241,7 @@ def link_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
         links_of(everyone.unionByName(rest)).write.parquet(f"{folder}/more")
         found = connected_components(links.union(spark.read.parquet(f"{folder}/more")))
     components = nodes.join(found, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
-    joined = signed.drop("bands").join(components, same, "left")
+    joined = signed.drop("bands", "signature").join(components, same, "left")
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
     return joined.select("doc_id", "n_shingles", F.coalesce(component, "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))

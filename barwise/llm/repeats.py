@@ -153,8 +153,8 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     shared = units.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = shared.filter("first < last").select("digest", "first")
     later = units.join(shared, "digest").filter("doc_id > first").groupBy("doc_id")
-    later = later.agg(F.collect_set("digest").alias("_repeated")).withColumnRenamed("doc_id", "_id")
-    joined = docs.join(later, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    listed = texts.free_name(docs.columns, "repeated")
+    joined = docs.join(later.agg(F.collect_set("digest").alias(listed)), "doc_id", "left")
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     names = docs.columns
 
@@ -162,7 +162,7 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
         for batch in texts.slices(batches, "text"):
             column = batch.column("text")
             found = split_units(column)
-            gone = _repeated(found, batch.column("_repeated"), least_words)
+            gone = _repeated(found, batch.column(listed), least_words)
             cleaned, removed = texts.to_list(column), [[] for _ in range(batch.num_rows)]
             for i in np.flatnonzero(texts.run_sums(gone.astype(np.int64), found.bounds)).tolist():
                 inside = np.concatenate([[0], gone[found.bounds[i] : found.bounds[i + 1]], [0]])

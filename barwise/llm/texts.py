@@ -102,6 +102,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def free_name(taken: list[str], name: str) -> str:
+    """``name``, or a longer one that is not taken yet; upper and lower case count as equal."""
+    used = {t.lower() for t in taken}
+    while name.lower() in used:
+        name = f"_{name}"
+    return name
+
+
 def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of ``values[bounds[i]:bounds[i + 1]]`` for every i, 0 for an empty run."""
     sums = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values)])

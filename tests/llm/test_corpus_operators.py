@@ -209,8 +209,9 @@ def test_rare_contexts_count_as_much_as_frequent_ones(spark, monkeypatch, share)
         assert math.isclose(r.score, expected, rel_tol=1e-5)
 
 
-@pytest.mark.parametrize("shortest", [1, 10])
-def test_benchmark_phrases_equal_a_plain_search(spark, shortest):
+@pytest.mark.parametrize("shortest, part", [(1, 8 << 20), (10, 8 << 20), (1, 150)])
+def test_benchmark_phrases_equal_a_plain_search(spark, monkeypatch, shortest, part):
+    monkeypatch.setattr(decontaminate, "PART_BYTES", part)
     rng = random.Random(7)
     pick = lambda n: " ".join(rng.choices("aa bb cc Dd ee".split(), k=n))
     items = [(i, pick(rng.randint(shortest, 14))) for i in range(12)] + [(90, None), (91, ""), (3, "aa bb cc")]
@@ -310,6 +311,33 @@ def test_near_copies_equal_all_comparisons(spark, monkeypatch, block):
     }
 
 
+def test_unrelated_texts_that_share_a_band_are_told_apart():
+    rng = random.Random(12)
+    words = made_words(rng, 300).split()
+    column = pa.array([" ".join(words), " ".join(words[:280]), " ".join(words[:150]), made_words(rng, 300)])
+    hashes, bounds = near_copies.shingle_sets(column, 4)
+    _, signatures = near_copies.band_keys(hashes, bounds)
+    pairs = pa.table({
+        "node": [1, 2, 3],
+        "least": [0, 0, 0],
+        "signature": [s.tobytes() for s in signatures[1:]],
+        "other": [signatures[0].tobytes()] * 3,
+    })
+    kept = pa.Table.from_batches(near_copies._agreeing(iter(pairs.to_batches())))
+    assert kept.column("node").to_pylist() == [1]
+
+
+def test_columns_of_any_name_stay(spark):
+    text = made_words(random.Random(13), 60)
+    names = ["n_hit", "Items", "spans", "_id", "_repeated", "repeated"]
+    docs = spark.createDataFrame([(i, text) for i in (1, 2)], DOCS).select("*", *(F.lit(7).alias(n) for n in names))
+    benchmark = spark.createDataFrame([(1, text)], "item_id long, text string")
+    for result in (decontaminate.remove_leaks(docs, benchmark), repeats.remove_repeats(docs)):
+        found = {r.doc_id: r for r in result.collect()}
+        assert all(found[i][n] == 7 for i in (1, 2) for n in names)
+        assert found[2].text == ""
+
+
 def test_vector_links_equal_all_comparisons(spark, monkeypatch):
     monkeypatch.setattr(similar_vectors, "BLOCK_ROWS", 50)
     rng = np.random.default_rng(10)
