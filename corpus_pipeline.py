@@ -6,6 +6,8 @@ columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,18 @@ from barwise.session import fresh_dir
 from barwise.sources.tables import table_path
 
 
+def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that changes texts or drops rows; columns of any name come through it as they are."""
+    used = {"doc_id", "text", "n_chars"}
+    names = [n if n in used else f"other_{i}" for i, n in enumerate(docs.columns)]
+    return step(docs.toDF(*names)).select(names).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are likelier toxic than not, by a lexicon learned from the labelled ones."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     lexicon = toxicity.fit(toxicity.labelled_documents(docs, labels))
-    return toxicity.score(docs, lexicon).filter("score < 0.5").select(docs.columns)
+    return keeping_columns(docs, lambda rows: toxicity.score(rows, lexicon).filter("score < 0.5"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +38,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages out of documents that earlier documents have."""
-    cleaned = repeats.remove_repeats(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cleaned = keeping_columns(docs, repeats.remove_repeats)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
