@@ -1,11 +1,11 @@
-"""Studies over the whole price history: risk, settings of the screen, and industries."""
+"""Studies over the whole price history: risk, settings of the screen, industries, and similar charts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators import adjustment, risk, sectors, tuning
+from barwise.operators import adjustment, patterns, risk, sectors, tuning
 from barwise.plans import common
 from barwise.sources import tables
 
@@ -25,6 +25,11 @@ def screen_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.screen_tuning(common.bar_values(spark, data_dir))
 
 
+def similar_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past charts of the whole market that resemble each symbol's newest 20 bars."""
+    return patterns.similar_patterns(common.bar_values(spark, data_dir).select("symbol", "date", "close"))
+
+
 def sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly returns of each index's industries, companies dropped later included."""
     payloads, exchanges = tables.read_index_payloads(spark, data_dir), tables.read_exchanges(spark, data_dir)
