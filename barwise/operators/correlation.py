@@ -4,15 +4,17 @@ Each pair uses only the times where both symbols have a value (pairwise
 complete), as a correlation matrix of a sparse panel does. Symbols are
 hashed into blocks of about ``block_size``; one grouped task per block
 pair receives the observations of its two blocks and computes all their
-pairs with NumPy. A task's input is bounded by two blocks times the number
-of panel times, whatever the size of the data, and no per-time pair rows
-are ever generated. A symbol's series is packed into one row before it goes
-to the ``n_blocks`` block pairs that it takes part in.
+pairs with matrix products. A task's input is bounded by two blocks times the
+number of panel times, whatever the size of the data, and no per-time pair
+rows are ever generated. A symbol's series is packed into one row before it
+goes to the ``n_blocks`` block pairs that it takes part in, so large blocks
+keep the copies few; a task's results leave it in strips.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,7 +24,14 @@ from pyspark.sql import types as T
 
 from barwise.operators.grouping import spread_by, task_slots
 
-BLOCK_SIZE = 128
+BLOCK_SIZE = 2048
+
+#: Symbols of a block that are compared with the other block at a time.
+STRIP = 128
+
+#: Share of a series' squares that must be left after centring it on a pair's shared times. Below it
+#: the sums of products have lost digits, and the pair is worked out from its values.
+LEAST_SPREAD = 1e-3
 
 PAIR_SCHEMA = T.StructType(
     [
@@ -78,37 +87,66 @@ def pair_statistics(
     return n, np.clip(corr, -1.0, 1.0)
 
 
-def _block_pair_correlations(pdf: pd.DataFrame) -> pd.DataFrame:
+def _centred(values: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    """Columns minus the mean of their present values; missing cells stay 0."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        return np.where(mask, values - values.sum(axis=0) / np.maximum(mask.sum(axis=0), 1), 0.0)
+
+
+def block_statistics(xa: np.ndarray, ma: np.ndarray, xb: np.ndarray, mb: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """n_obs and correlation of every column of ``xa`` against every column of ``xb``.
+
+    All sums over shared rows are matrix products. Pairs for which these are
+    not precise, constant and infinite series among them, go through
+    ``pair_statistics``.
+    """
+    ca, cb, pa, pb = _centred(xa, ma), _centred(xb, mb), ma.astype(float), mb.astype(float)
+    with np.errstate(all="ignore"):
+        n = pa.T @ pb
+        sum_a, sum_b, square_a, square_b = ca.T @ pb, pa.T @ cb, (ca * ca).T @ pb, pa.T @ (cb * cb)
+        sxx, syy = square_a - sum_a * sum_a / n, square_b - sum_b * sum_b / n
+        corr = np.clip((ca.T @ cb - sum_a * sum_b / n) / np.sqrt(sxx * syy), -1.0, 1.0)
+        sure = (sxx > LEAST_SPREAD * square_a) & (syy > LEAST_SPREAD * square_b) & np.isfinite(corr)
+    corr[~sure] = np.nan
+    unsure = ~sure & (n >= 2)
+    for i in np.flatnonzero(unsure.any(axis=1)):
+        at = np.flatnonzero(unsure[i])
+        corr[i, at] = pair_statistics(xa[:, i], ma[:, i], xb[:, at], mb[:, at])[1]
+    return n.astype(np.int64), np.where(n >= 2, corr, np.nan)
+
+
+def _block_pair_correlations(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """All pairs between the two blocks of one group (within one block if equal)."""
-    if pdf.empty:
-        return pd.DataFrame({f.name: pd.Series([], dtype=object) for f in PAIR_SCHEMA.fields})
+    pdf = pd.concat(groups, ignore_index=True).sort_values("symbol", ignore_index=True)
     bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
-    pdf = pdf.sort_values("symbol")
     times = np.unique(np.concatenate(pdf["t"].to_list()))
-    left = pdf[pdf["blk"] == bi]
-    right = pdf[pdf["blk"] == bj]
-    sym_l, sym_r = left["symbol"].to_list(), right["symbol"].to_list()
-    xl, ml = _dense(left, times)
+    left, right = pdf[pdf["blk"] == bi], pdf[pdf["blk"] == bj]
     xr, mr = _dense(right, times)
-    out_a, out_b, out_n, out_c = [], [], [], []
-    for i, sa in enumerate(sym_l):
-        if bi == bj:
-            cols = slice(i + 1, len(sym_r))
-        else:
-            cols = slice(0, len(sym_r))
-        xb, mb = xr[:, cols], mr[:, cols]
-        if xb.shape[1] == 0:
-            continue
-        n, corr = pair_statistics(xl[:, i], ml[:, i], xb, mb)
-        for sb, nn, cc in zip(sym_r[cols], n, corr):
-            lo, hi = (sa, sb) if sa < sb else (sb, sa)
-            out_a.append(lo)
-            out_b.append(hi)
-            out_n.append(int(nn))
-            out_c.append(None if np.isnan(cc) else float(cc))
-    return pd.DataFrame(
-        {"symbol_a": out_a, "symbol_b": out_b, "n_obs": out_n, "corr": pd.Series(out_c, dtype="float64")}
-    )
+    names = pdf["symbol"].to_numpy(dtype=object)
+    for start in range(0, len(left), STRIP):
+        strip = left.iloc[start : start + STRIP]
+        n, corr = block_statistics(*_dense(strip, times), xr, mr)
+        # Rows are in order of their symbols, so row numbers tell which of two symbols comes first.
+        a, b = np.repeat(strip.index.to_numpy(), len(right)), np.tile(right.index.to_numpy(), len(strip))
+        once = a < b if bi == bj else np.ones(len(a), bool)
+        a, b = a[once], b[once]
+        yield pd.DataFrame({
+            "symbol_a": names[np.minimum(a, b)],
+            "symbol_b": names[np.maximum(a, b)],
+            "n_obs": n.ravel()[once],
+            "corr": corr.ravel()[once],
+        })
+
+
+def block_count(n_symbols: int, tasks: int, block_size: int = BLOCK_SIZE) -> int:
+    """Blocks of about ``block_size`` symbols at most, and enough that their pairs give ``tasks`` tasks work.
+
+    Every series is copied once for each block.
+    """
+    n_blocks = max(1, math.ceil(n_symbols / block_size))
+    while n_blocks * (n_blocks + 1) // 2 < tasks and n_blocks * 8 < n_symbols:
+        n_blocks += 1
+    return n_blocks
 
 
 def correlation_pairs(
@@ -123,14 +161,10 @@ def correlation_pairs(
     if not isinstance(panel.schema[time].dataType, T.NumericType):
         t = F.unix_date(t)
     # A symbol without any value has an empty series and still pairs with every other.
-    seen = F.when(F.col(value).isNotNull(), F.struct(t.cast("long").alias("t"), F.col(value).cast("double").alias("v")))
+    seen = F.when(F.col(value).isNotNull(), F.struct(t.cast("int").alias("t"), F.col(value).cast("double").alias("v")))
     series = panel.groupBy("symbol").agg(F.collect_list(seen).alias("seen")).checkpoint()
     n_symbols = series.count()
-    # Enough blocks that every symbol block stays under block_size and the
-    # block pairs give every task slot some work.
-    n_blocks = max(1, math.ceil(n_symbols / block_size))
-    while n_blocks * (n_blocks + 1) // 2 < task_slots(panel) // 4 and n_blocks * 8 < n_symbols:
-        n_blocks += 1
+    n_blocks = block_count(n_symbols, task_slots(panel) // 4, block_size)
     blocks = series.select(
         "symbol", F.col("seen.t").alias("t"), F.col("seen.v").alias("v"),
         F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)).cast("int").alias("blk"),
