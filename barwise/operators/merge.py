@@ -30,25 +30,25 @@ def improving_rows(existing: DataFrame, batch_best: DataFrame) -> DataFrame:
 def merge_feed_rows(spark: SparkSession, root: str, feed_rows: DataFrame) -> bool:
     """Upsert raw feed rows into the table at ``root``; True when it changed.
 
-    Only symbols with an improving row are rewritten, from their stored
-    rows and the batch; a batch with nothing new commits nothing, so a
-    rerun is a no-op. Names of the batch's symbols select the stored files to
-    read, so a merge costs what its symbols hold, not what the table holds.
+    Only buckets of the table with an improving row are rewritten, from their
+    stored rows and the batch; a batch with nothing new commits nothing, so a
+    rerun is a no-op. The few numbers of the batch's buckets select the stored
+    files to read; names of symbols never leave Spark's tasks.
     """
     batch_best = best_delivery(normalize_feed(feed_rows)).persist()
     try:
         version = bars_table.current_version(spark, root)
-        existing = bars_table.read_bars(spark, root, version, _symbols(batch_best))
-        touched = _symbols(improving_rows(existing, batch_best))
+        existing = bars_table.read_buckets(spark, root, version, _buckets(batch_best))
+        touched = _buckets(improving_rows(existing, batch_best))
         if not touched:
             return False
-        stored = bars_table.read_bars(spark, root, version, touched)
-        batch = batch_best.filter(F.col("symbol").isin(touched))
-        bars_table.replace_symbols(spark, root, best_delivery(stored.unionByName(batch)), version)
+        stored = bars_table.read_buckets(spark, root, version, touched)
+        batch = batch_best.filter(bars_table.bucket().isin(touched))
+        bars_table.replace_buckets(spark, root, best_delivery(stored.unionByName(batch)), version)
         return True
     finally:
         batch_best.unpersist()
 
 
-def _symbols(rows: DataFrame) -> list[str]:
-    return [r["symbol"] for r in rows.select("symbol").distinct().collect()]
+def _buckets(rows: DataFrame) -> list[int]:
+    return [r["bucket"] for r in rows.select(bars_table.bucket().alias("bucket")).distinct().collect()]

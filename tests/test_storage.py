@@ -163,9 +163,10 @@ def test_merge_writes_only_changed_symbols(spark):
     newer = feed_rows(spark, [(9, 20, 20, "AAA.QS", 2, 12.5)])
     assert merge.merge_feed_rows(spark, root, newer)
     second = bars_table.current_version(spark, root)
-    assert second.commits["B&B-X.QS"] == first.commits["B&B-X.QS"]
-    assert second.commits["AAA.QS"] != first.commits["AAA.QS"]
-    written = set(spark.read.parquet(f"{root}/bars/commit={second.commits['AAA.QS']}").inputFiles())
+    other, changed = bars_table.bucket_of("B&B-X.QS"), bars_table.bucket_of("AAA.QS")
+    assert second.commits[other] == first.commits[other]
+    assert second.commits[changed] != first.commits[changed]
+    written = set(spark.read.parquet(f"{root}/bars/commit={second.commits[changed]}").inputFiles())
     assert len(written) == 1 and not written & files
     assert values(bars_table.read_bars(spark, root)) == values(ingest.latest_bars(feed.unionByName(newer)))
     # The version before the merge can still be read.
@@ -174,12 +175,14 @@ def test_merge_writes_only_changed_symbols(spark):
 
 def test_reading_some_symbols_filters_partitions(spark, capsys):
     root = fresh_dir(spark, "test_pruning")
-    bars_table.write_bars(spark, root, ingest.latest_bars(feed_rows(spark, FEED)))
+    version = bars_table.write_bars(spark, root, ingest.latest_bars(feed_rows(spark, FEED)))
     some = bars_table.read_bars(spark, root, symbols=["B&B-X.QS", "NONE.QS"])
     assert {r.symbol for r in some.collect()} == {"B&B-X.QS"}
     some.explain("formatted")
     filters = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
-    assert filters and all("B&B-X.QS" in line for line in filters)
+    held = bars_table.bucket_of("B&B-X.QS")
+    folder = f"{version.commits[held]}/{held}"
+    assert filters and all(folder in line for line in filters)
 
 
 def test_second_commit_of_a_version_is_refused(spark):
@@ -192,3 +195,15 @@ def test_second_commit_of_a_version_is_refused(spark):
         bars_table.replace_symbols(spark, root, one.withColumn("close", F.lit(0.0)), base)
     assert bars_table.current_version(spark, root) == winner
     assert values(bars_table.read_bars(spark, root)) == values(bars)
+
+
+def test_many_symbols_share_few_folders(spark):
+    root = fresh_dir(spark, "test_many_symbols")
+    feed = feed_rows(spark, [(i, 2, 2, f"S{i}.QS", 1, float(i)) for i in range(300)])
+    version = bars_table.write_bars(spark, root, ingest.latest_bars(feed))
+    assert len(bars_table.read_bars(spark, root).inputFiles()) == len(version.commits) <= bars_table.BUCKETS
+    # Symbols of a bucket that is written again keep their rows.
+    changed = bars_table.read_bars(spark, root, symbols=["S7.QS"]).withColumn("close", F.lit(0.5))
+    bars_table.replace_symbols(spark, root, changed, version)
+    closes = {r.symbol: r.close for r in bars_table.read_bars(spark, root).collect()}
+    assert closes == {f"S{i}.QS": float(i) for i in range(300)} | {"S7.QS": 0.5}
