@@ -2,9 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
+import pytest
+
+from barwise.operators import correlation, correlation_tree, panel
+
 
-from barwise.operators import correlation
+@pytest.fixture(scope="module")
+def closes(spark):
+    """Made-up closes of nine symbols; each starts a day after the one before."""
+    rng = np.random.default_rng(5)
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(80)]
+    values = {f"S{s}": 100 + rng.normal(size=70).cumsum() for s in range(9)}
+    rows = [(name, days[s + i], float(v)) for s, (name, vs) in enumerate(values.items()) for i, v in enumerate(vs)]
+    return values, spark.createDataFrame(rows, "symbol string, date date, adjclose double")
 
 
 def test_blocks_agree_with_single_pairs():
@@ -28,3 +41,12 @@ def test_series_are_copied_a_few_times_only():
     assert correlation.block_count(20_000, tasks=48) == 10
     assert correlation.block_count(12, tasks=2, block_size=3) == 4
     assert correlation.block_count(0, tasks=48) == 1
+
+
+def test_positions_are_paired_across_blocks(closes):
+    values, bars = closes
+    pairs = correlation.correlation_pairs(panel.bar_numbers(bars), time="t", block_size=3).collect()
+    assert len(pairs) == 36
+    for row in pairs:
+        assert row.n_obs == 70
+        assert abs(row.corr - np.corrcoef(values[row.symbol_a], values[row.symbol_b])[0, 1]) < 1e-11
