@@ -50,3 +50,10 @@ def test_positions_are_paired_across_blocks(closes):
     for row in pairs:
         assert row.n_obs == 70
         assert abs(row.corr - np.corrcoef(values[row.symbol_a], values[row.symbol_b])[0, 1]) < 1e-11
+
+
+def test_tree_does_not_depend_on_blocks(closes):
+    _, bars = closes
+    trees = [correlation_tree.correlation_tree(correlation.correlation_pairs(bars, block_size=n)) for n in (2, 100)]
+    one, two = (sorted((r.symbol_a, r.symbol_b, r.n_obs) for r in tree.collect()) for tree in trees)
+    assert one == two and len(one) == 8
