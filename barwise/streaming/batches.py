@@ -20,11 +20,23 @@ FILES = 8
 _PLACE = [T.StructField("batch", T.LongType()), T.StructField("part", T.StringType())]
 
 
-def write_batch(rows: DataFrame, path: str, batch: int, part: Column, spread: str = "symbol") -> None:
-    """Write a batch's folder; ``part`` names the part of each row."""
-    share = F.pmod(F.xxhash64(spread), F.lit(FILES))
-    placed = rows.withColumn("part", part).repartition("part", share)
-    placed.write.mode("overwrite").partitionBy("part").parquet(f"{path}/batch={batch}")
+def placed(rows: DataFrame, part: Column) -> DataFrame:
+    """Deal rows out over the files that they are written to: add ``part`` and ``share``, a number by symbol.
+
+    Steps that group rows by these columns and others need no further shuffle.
+    """
+    share = F.pmod(F.xxhash64("symbol"), F.lit(FILES))
+    return rows.withColumns({"part": part, "share": share}).repartition("part", "share")
+
+
+def write_placed(rows: DataFrame, path: str, batch: int) -> None:
+    """Write ``placed`` rows as a batch's folder."""
+    rows.drop("share").write.mode("overwrite").partitionBy("part").parquet(f"{path}/batch={batch}")
+
+
+def write_batch(rows: DataFrame, path: str, batch: int, part: Column) -> None:
+    """Write a batch's folder; ``part`` names the part of each row. Repeated rows are written once."""
+    write_placed(placed(rows, part).distinct(), path, batch)
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

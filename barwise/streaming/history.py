@@ -12,13 +12,15 @@ of its newest batch.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barwise.operators.ingest import normalize_feed
 from barwise.schemas import BARS, VALUE_COLUMNS
-from barwise.streaming.batches import read_newest, read_touched, write_batch
+from barwise.streaming.batches import placed, read_newest, read_touched, write_batch, write_placed
 from barwise.streaming.upsert import feed_stream
 
 VERSIONS = T.StructType([
@@ -31,19 +33,20 @@ VERSIONS = T.StructType([
 ])
 
 
-def bar_versions(deliveries: DataFrame) -> DataFrame:
+def bar_versions(deliveries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Versions of each bar from its deliveries, which may repeat.
 
     Of deliveries fetched at one time the one with the largest id counts.
     Neighbouring ones with equal values, nulls included, are one version.
+    ``within`` names columns that a bar's deliveries share; they are kept.
     """
     values = F.struct(*VALUE_COLUMNS)
-    shown = deliveries.groupBy("symbol", "date", "fetched_at").agg(F.max_by(values, "fetch_id").alias("shown"))
-    bar = Window.partitionBy("symbol", "date").orderBy("fetched_at")
+    shown = deliveries.groupBy(*within, "symbol", "date", "fetched_at").agg(F.max_by(values, "fetch_id").alias("shown"))
+    bar = Window.partitionBy(*within, "symbol", "date").orderBy("fetched_at")
     before = F.lag("shown").over(bar)
     changed = shown.withColumn("new", before.isNull() | ~before.eqNullSafe(F.col("shown"))).filter("new")
     return changed.select(
-        "symbol", "date", F.row_number().over(bar).alias("version"), F.col("fetched_at").alias("valid_from"),
+        *within, "symbol", "date", F.row_number().over(bar).alias("version"), F.col("fetched_at").alias("valid_from"),
         F.lead("fetched_at").over(bar).alias("valid_to"), "shown.*",
     )
 
@@ -51,9 +54,10 @@ def bar_versions(deliveries: DataFrame) -> DataFrame:
 def merge_deliveries(feed_rows: DataFrame, batch: int, root: str) -> None:
     """Store a batch of feed rows and renew the versions of the quarters that it touches."""
     quarter = F.concat_ws("-", F.year("date"), F.quarter("date"))
-    write_batch(normalize_feed(feed_rows).distinct(), f"{root}/deliveries", batch, quarter)
+    write_batch(normalize_feed(feed_rows), f"{root}/deliveries", batch, quarter)
     stored = read_touched(feed_rows.sparkSession, f"{root}/deliveries", BARS, batch)
-    write_batch(bar_versions(stored), f"{root}/versions", batch, quarter)
+    # Placed first, the deliveries are shuffled once, and their versions not at all.
+    write_placed(bar_versions(placed(stored, quarter), ["part", "share"]), f"{root}/versions", batch)
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:

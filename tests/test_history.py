@@ -7,9 +7,10 @@ import random
 
 from pyspark.sql import functions as F
 
+from barwise.operators.ingest import normalize_feed
 from barwise.schemas import PRICE_FEED
 from barwise.sources import tables
-from barwise.streaming import alerts, history, replay
+from barwise.streaming import alerts, batches, history, replay
 
 UTC = dt.timezone.utc
 
@@ -68,6 +69,14 @@ def test_versions_do_not_depend_on_landings_or_restarts(spark, tmp_path):
     assert len(again) == len(expected) and {tuple(r) for r in again} == expected
 
 
+def test_versions_are_made_in_one_shuffle(spark, capsys):
+    rows = normalize_feed(spark.createDataFrame(made_feed(), PRICE_FEED))
+    versions = history.bar_versions(batches.placed(rows, F.year("date").cast("string")), ["part", "share"])
+    versions.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert len(versions.collect()) == len(expected_versions(made_feed()))
+
+
 def test_landed_files_are_dated_by_month(spark, tmp_path):
     replay.land_feed(spark.createDataFrame(made_feed(), PRICE_FEED), f"{tmp_path}/landing", 2)
     files = list(tmp_path.glob("landing/month=*/*.parquet"))
