@@ -207,3 +207,14 @@ def test_many_symbols_share_few_folders(spark):
     bars_table.replace_symbols(spark, root, changed, version)
     closes = {r.symbol: r.close for r in bars_table.read_bars(spark, root).collect()}
     assert closes == {f"S{i}.QS": float(i) for i in range(300)} | {"S7.QS": 0.5}
+
+
+def test_merge_of_one_symbol_writes_one_folder(spark):
+    root = fresh_dir(spark, "test_merge_folder")
+    feed = feed_rows(spark, [(i, 2, 2, f"S{i}.QS", 1, float(i)) for i in range(100)])
+    first = bars_table.write_bars(spark, root, ingest.latest_bars(feed))
+    newer = feed_rows(spark, [(900, 3, 3, "S7.QS", 1, 0.5)])
+    assert merge.merge_feed_rows(spark, root, newer)
+    second = bars_table.current_version(spark, root)
+    assert {b for b in first.commits if first.commits[b] != second.commits[b]} == {bars_table.bucket_of("S7.QS")}
+    assert values(bars_table.read_bars(spark, root)) == values(ingest.latest_bars(feed.unionByName(newer)))
