@@ -33,7 +33,8 @@ OUTCOMES = T.StructType([
 def screen_deliveries(rows: DataFrame) -> DataFrame:
     """The price screen's outcome for each delivery that has a complete row; repeated rows count once."""
     delivery = ["fetch_id", "symbol"]
-    rows = rows.select(*BARS.names).dropDuplicates([*delivery, "date"])
+    # Dealt out by delivery once: the steps below need no further shuffle.
+    rows = rows.select(*BARS.names).repartition(*delivery).dropDuplicates([*delivery, "date"])
     rows = rows.withColumn("fetched_at", F.max("fetched_at").over(Window.partitionBy(*delivery)))
     scored = screen.scoring_rows(with_features_and_labels(rows, key=delivery), ["fetch_id"])
     return screen.sma_screen(scored, keep=["fetch_id", "fetched_at"]).select(*OUTCOMES.names)
@@ -42,7 +43,7 @@ def screen_deliveries(rows: DataFrame) -> DataFrame:
 def merge_deliveries(feed_rows: DataFrame, batch: int, root: str) -> None:
     """Store a batch of feed rows and renew the outcomes of the fetch months that it touches."""
     month = F.date_format("fetched_at", "yyyy-MM")
-    write_batch(normalize_feed(feed_rows).distinct(), f"{root}/deliveries", batch, month)
+    write_batch(normalize_feed(feed_rows), f"{root}/deliveries", batch, month)
     stored = read_touched(feed_rows.sparkSession, f"{root}/deliveries", BARS, batch)
     write_batch(screen_deliveries(stored), f"{root}/outcomes", batch, month)
 

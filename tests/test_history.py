@@ -77,6 +77,11 @@ def test_versions_are_made_in_one_shuffle(spark, capsys):
     assert len(versions.collect()) == len(expected_versions(made_feed()))
 
 
+def test_deliveries_are_screened_in_one_shuffle(spark, capsys):
+    alerts.screen_deliveries(normalize_feed(spark.createDataFrame(made_feed(), PRICE_FEED))).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_landed_files_are_dated_by_month(spark, tmp_path):
     replay.land_feed(spark.createDataFrame(made_feed(), PRICE_FEED), f"{tmp_path}/landing", 2)
     files = list(tmp_path.glob("landing/month=*/*.parquet"))
