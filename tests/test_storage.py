@@ -218,3 +218,12 @@ def test_merge_of_one_symbol_writes_one_folder(spark):
     second = bars_table.current_version(spark, root)
     assert {b for b in first.commits if first.commits[b] != second.commits[b]} == {bars_table.bucket_of("S7.QS")}
     assert values(bars_table.read_bars(spark, root)) == values(ingest.latest_bars(feed.unionByName(newer)))
+
+
+def test_quality_report_shuffles_feed_rows_once(spark, capsys):
+    report = ingest.feed_quality(feed_rows(spark, FEED))
+    report.explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("date" in line for line in exchanges) == 1
+    found = {r.symbol: (r.raw_rows, r.duplicate_rows, r.deliveries, r.revised_dates) for r in report.collect()}
+    assert found == {"AAA.QS": (4, 0, 3, 1), "B&B-X.QS": (2, 1, 1, 0)}
