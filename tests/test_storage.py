@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from barwise.operators import ingest, merge
+from barwise.operators import ingest, merge, panel
 from barwise.schemas import PRICE_FEED
 from barwise.session import fresh_dir
 from barwise.sources import bars_table, csv_layouts
@@ -227,3 +227,17 @@ def test_quality_report_shuffles_feed_rows_once(spark, capsys):
     assert sum("date" in line for line in exchanges) == 1
     found = {r.symbol: (r.raw_rows, r.duplicate_rows, r.deliveries, r.revised_dates) for r in report.collect()}
     assert found == {"AAA.QS": (4, 0, 3, 1), "B&B-X.QS": (2, 1, 1, 0)}
+
+
+def test_wide_csv_of_many_symbols(spark):
+    path = fresh_dir(spark, "test_wide_csv")
+    names = sorted(f"B&{i}-X.QS" for i in range(3000)) + ["Z,Z.QS"]
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    # Made-up prices, a third of them missing, the last column among them.
+    cells = {(d, n): None if (i + d.day) % 3 == 0 else i / 7 for d in days for i, n in enumerate(names)}
+    long = spark.createDataFrame([(*k, v) for k, v in cells.items()], "date date, symbol string, adjclose double")
+    csv_layouts.write_wide_csv(panel.wide_panel(long), names, path)
+    lines = [r["value"] for r in spark.read.text(path).collect()]
+    assert lines[0].startswith("date,B&0-X.QS,") and [line[:10] for line in lines[1:]] == [str(d) for d in days]
+    back = csv_layouts.read_wide_csv(spark, path)
+    assert {(r.date, r.symbol): r.adjclose for r in back.collect()} == cells
