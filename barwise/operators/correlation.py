@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 
 from barwise.operators.grouping import spread_by, task_slots
 
-BLOCK_SIZE = 2048
+#: A task holds two blocks, and every series is copied once for each block.
+BLOCK_SIZE = 4096
 
 #: Symbols of a block that are compared with the other block at a time.
 STRIP = 128
