@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,35 +22,57 @@ MIN_OBS = 50
 MERGING_TASKS = 16
 
 #: Links that a task gathers, at least, before it reduces them.
-GATHERED = 100_000
+GATHERED = 50_000
+
+
+def _root(parent: dict[str, str], symbol: str) -> str:
+    """The symbol that stands for the group of ``symbol``."""
+    while parent.setdefault(symbol, symbol) != symbol:
+        parent[symbol] = parent[parent[symbol]]
+        symbol = parent[symbol]
+    return symbol
 
 
 def spanning_forest(links: pd.DataFrame) -> pd.DataFrame:
     """The links that first connect two groups of symbols, taken from the strongest on."""
     links = links.sort_values(["strength", "symbol_a", "symbol_b"], ascending=[False, True, True])
     parent: dict[str, str] = {}
-
-    def group(symbol: str) -> str:
-        while parent.setdefault(symbol, symbol) != symbol:
-            parent[symbol] = parent[parent[symbol]]
-            symbol = parent[symbol]
-        return symbol
-
     joins = []
     for a, b in zip(links["symbol_a"], links["symbol_b"]):
-        a, b = group(a), group(b)
+        a, b = _root(parent, a), _root(parent, b)
         joins.append(a != b)
         parent[a] = b
     return links[pd.Series(joins, index=links.index, dtype=bool)]
 
 
+class _Groups:
+    """The groups of symbols that a forest connects, each with its weakest link."""
+
+    def __init__(self, forest: pd.DataFrame):
+        parent: dict[str, str] = {}
+        for a, b in zip(forest["symbol_a"], forest["symbol_b"]):
+            parent[_root(parent, a)] = _root(parent, b)
+        self.symbols = pd.Index(list(parent), dtype=object)
+        self.group, roots = pd.factorize(np.array([_root(parent, s) for s in self.symbols], dtype=object))
+        self.weakest = np.full(len(roots), np.inf)
+        np.minimum.at(self.weakest, self.group[self.symbols.get_indexer(forest["symbol_a"])], forest["strength"])
+
+    def open_links(self, links: pd.DataFrame) -> pd.DataFrame:
+        """``links`` without those inside a group that are weaker than all of the group's own: each closes a cycle."""
+        a, b = self.symbols.get_indexer(links["symbol_a"]), self.symbols.get_indexer(links["symbol_b"])
+        inside = (a >= 0) & (b >= 0) & (self.group[a] == self.group[b])
+        return links[~(inside & (links["strength"].to_numpy() < self.weakest[self.group[a]]))]
+
+
 def _reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The forest of a task's links, which are reduced as they come in."""
     held: list[pd.DataFrame] = []
+    groups = None
     for batch in batches:
-        held.append(batch)
+        held.append(batch if groups is None else groups.open_links(batch))
         if sum(map(len, held)) > max(GATHERED, 2 * len(held[0])):
             held = [spanning_forest(pd.concat(held, ignore_index=True))]
+            groups = _Groups(held[0])
     if held:
         yield spanning_forest(pd.concat(held, ignore_index=True))
 

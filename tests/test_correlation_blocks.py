@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from barwise.operators import correlation, correlation_tree, panel
@@ -57,3 +58,11 @@ def test_tree_does_not_depend_on_blocks(closes):
     trees = [correlation_tree.correlation_tree(correlation.correlation_pairs(bars, block_size=n)) for n in (2, 100)]
     one, two = (sorted((r.symbol_a, r.symbol_b, r.n_obs) for r in tree.collect()) for tree in trees)
     assert one == two and len(one) == 8
+
+
+def test_links_that_close_a_cycle_are_not_kept():
+    names = ["symbol_a", "symbol_b", "strength"]
+    forest = pd.DataFrame([("A", "B", 0.9), ("B", "C", 0.8), ("D", "E", 0.2)], columns=names)
+    more = pd.DataFrame([("A", "C", 0.7), ("A", "C", 0.8), ("A", "D", 0.1), ("D", "E", 0.1), ("E", "F", 0.1)], columns=names)
+    left = correlation_tree._Groups(forest).open_links(more)
+    assert left.index.to_list() == [1, 2, 4]
