@@ -65,3 +65,15 @@ def test_signals_and_returns(bars, results):
     assert any(r.confidence is not None for r in results.values())
     summary = backtest.summary(bars.sparkSession.createDataFrame(list(results.values()))).collect()
     assert sum(r.signals for r in summary) == sum(r.signal for r in results.values())
+
+
+def test_indicators_are_worked_out_once_for_each_bar(bars, monkeypatch):
+    counts, known = [], backtest.with_features_and_labels
+
+    def counted(rows, **options):
+        counts.append(rows.count())
+        return known(rows, **options)
+
+    monkeypatch.setattr(backtest, "with_features_and_labels", counted)
+    backtest.walk_forward(bars, dt.date(2023, 10, 31), LAST)
+    assert counts == [bars.count()]
