@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from barwise.models.forest import binned_tree
 from barwise.plans import market_jobs, screen_jobs
 from barwise.plans.reference_sql import load
 from tests.conftest import duck, sorted_rows
@@ -61,3 +63,11 @@ def test_reverse_time_screen_scores_the_oldest_complete_row(spark, small_dir, tm
         assert r.signal == bool(r.passes_screen and r.confidence is not None and r.confidence > 0.5)
     report = spark.read.parquet(f"{tmp_path}/report").collect()
     assert sorted_rows(report) == sorted_rows([r for r in got if r.signal])
+
+
+def test_a_tree_on_counts_takes_any_number_of_rows():
+    bins = np.array([[i % 2, i] for i in range(10)])
+    counts = np.array([[0, 10**8] if i > 5 else [10**8, 0] for i in range(10)])
+    counts[7] = 0  # no training row is there
+    shares = binned_tree(bins, counts, 8, 2, np.random.default_rng(1))
+    assert shares[:, 1].tolist() == [0] * 6 + [1] * 4
