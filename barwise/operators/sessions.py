@@ -4,71 +4,72 @@ A session is a weekday that is not one of its exchange's holidays. A
 symbol's exchange is the one whose ticker suffix ends the symbol. Between
 its first and last bar, every session without a bar is a missing session;
 runs of consecutive missing sessions show suspensions and pauses, while
-bars on non-session days show calendar or feed errors. Sessions are
-generated per symbol from its own date range, so work grows with symbols
-times the calendar span, never with the number of deliveries.
+bars on non-session days show calendar or feed errors. Each bar's date gets
+the number of its exchange's sessions until then, and differences of these
+numbers tell what is missing, so that missing sessions are never rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Where sessions are counted from.
+MONDAY = dt.date(1900, 1, 1)
+
 
 def with_exchange(bars: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Bars with the exchange whose suffix (the symbol's last ``.XX`` part) they carry.
 
-    The exchange table has one row per exchange, so it is broadcast.
+    The exchange table has one row per exchange, so it is broadcast; ``days_off``
+    are the exchange's holidays on weekdays, and ``known`` is false if any is null.
     """
-    suffixes = F.broadcast(exchanges.select("exchange_code", "suffix", "holidays"))
+    off = F.filter(F.array_distinct("holidays"), lambda h: h.isNull() | (F.weekday(h) < 5)).alias("days_off")
+    known = F.coalesce(~F.exists("holidays", lambda h: h.isNull()), F.lit(False)).alias("known")
+    suffixes = F.broadcast(exchanges.select("exchange_code", "suffix", off, known))
     keyed = bars.withColumn("suffix", F.regexp_extract("symbol", r"(\.[^.]*)$", 1))
     return keyed.join(suffixes, "suffix").drop("suffix")
 
 
+def _is_session() -> Column:
+    """Whether ``date`` is a session; never, if a holiday is unknown."""
+    return F.coalesce((F.weekday("date") < 5) & ~F.array_contains("days_off", F.col("date")), F.lit(False))
+
+
+def _sessions_until() -> Column:
+    """``date``'s number among the sessions, which differs from the next session's by 1; 0 if a holiday is unknown."""
+    weekdays = F.floor(F.datediff("date", F.lit(MONDAY)) / 7) * 5 + F.least(F.weekday("date") + 1, F.lit(5))
+    passed = F.size(F.filter("days_off", lambda day: day <= F.col("date")))
+    return F.when(F.col("known"), weekdays - passed).otherwise(0)
+
+
 def session_coverage(bars: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Per symbol: sessions in its range, bars, missing sessions and the longest gap.
 
-    Sessions are marked present or missing; a running count of present
-    sessions numbers the runs, so consecutive missing sessions share the
-    number of the present session before them. Every aggregate after the
-    window is keyed by symbol and reuses its partitioning.
+    A gap reaches from one session with a bar to the next; bars on other days do
+    not end it. It can also begin with the first bar's date and end with the last one's.
     """
-    keyed = with_exchange(bars.select("symbol", "date"), exchanges)
-    spans = keyed.groupBy("symbol", "exchange_code").agg(
+    key = ["symbol", "exchange_code"]
+    until, has_session = F.col("until"), F.col("is_session").cast("int")
+    numbered = with_exchange(bars.select("symbol", "date"), exchanges).select(
+        *key, "date", _is_session().alias("is_session"), _sessions_until().alias("until")
+    ).withColumn("before", until - has_session)
+    earlier = Window.partitionBy(*key).orderBy("date")
+    last_present = F.max(F.when(F.col("is_session"), until)).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    start = F.first("before").over(earlier.rowsBetween(Window.unboundedPreceding, 0))
+    gaps = numbered.withColumn("gap", F.col("before") - F.greatest(last_present, start))
+    n_sessions, session_bars = F.max("until") - F.min("before"), F.count_if("is_session")
+    figures = {
+        "n_sessions": n_sessions,
+        "n_bars": F.count(F.lit(1)),
+        "missing_sessions": n_sessions - session_bars,
+        "longest_gap": F.max("gap"),
+        "off_session_bars": F.count(F.lit(1)) - session_bars,
+    }
+    return gaps.groupBy(*key).agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        F.count(F.lit(1)).alias("n_bars"),
-        F.first("holidays").alias("holidays"),
-    )
-    days = spans.select(
-        "symbol", "holidays", F.explode(F.sequence("first_date", "last_date")).alias("date")
-    )
-    is_session = ~F.dayofweek("date").isin(1, 7) & ~F.array_contains(F.col("holidays"), F.col("date"))
-    sessions = days.filter(is_session).select("symbol", "date")
-    present = keyed.select("symbol", "date", F.lit(True).alias("has_bar"))
-    marked = sessions.join(present, ["symbol", "date"], "left").withColumn(
-        "missing", F.col("has_bar").isNull()
-    )
-    upto_here = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    run = F.sum(F.when(F.col("missing"), 0).otherwise(1)).over(upto_here)
-    per_run = marked.withColumn("run", run).groupBy("symbol", "run").agg(
-        F.count(F.when(F.col("missing"), 1)).alias("gap"),
-        F.count(F.when(~F.col("missing"), 1)).alias("present"),
-    )
-    per_symbol = per_run.groupBy("symbol").agg(
-        (F.sum("gap") + F.sum("present")).alias("n_sessions"),
-        F.sum("present").alias("session_bars"),
-        F.sum("gap").alias("missing_sessions"),
-        F.max("gap").alias("longest_gap"),
-    )
-    return spans.join(per_symbol, "symbol", "left").select(
-        "symbol",
-        "exchange_code",
-        "first_date",
-        "last_date",
-        F.coalesce("n_sessions", F.lit(0)).cast("bigint").alias("n_sessions"),
-        F.col("n_bars").cast("bigint").alias("n_bars"),
-        F.coalesce("missing_sessions", F.lit(0)).cast("bigint").alias("missing_sessions"),
-        F.coalesce("longest_gap", F.lit(0)).cast("bigint").alias("longest_gap"),
-        (F.col("n_bars") - F.coalesce("session_bars", F.lit(0))).cast("bigint").alias("off_session_bars"),
+        *[figure.cast("bigint").alias(name) for name, figure in figures.items()],
     )

@@ -47,3 +47,11 @@ def test_fetch_time_bound_reaches_the_feed_scan(spark, small_dir):
 
     text = plan(ingest_jobs.bars_as_of(spark, small_dir))
     assert "LessThanOrEqual(fetched_at," in text
+
+
+def test_missing_sessions_are_never_rows(spark, small_dir):
+    from barwise.plans import ingest_jobs
+
+    text = plan(ingest_jobs.session_gaps(spark, small_dir))
+    assert "Generate" not in text
+    assert "SortMergeJoin" not in text
