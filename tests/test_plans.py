@@ -55,3 +55,15 @@ def test_missing_sessions_are_never_rows(spark, small_dir):
     text = plan(ingest_jobs.session_gaps(spark, small_dir))
     assert "Generate" not in text
     assert "SortMergeJoin" not in text
+
+
+def test_splitting_leaves_training_rows_in_place(spark):
+    from barwise.operators import ensemble
+
+    rows = [("A", f"2024-01-0{d}", [0.1 * d, None], "buy") for d in range(1, 9)]
+    sets = spark.createDataFrame(rows, "target string, date string, features array<double>, label string")
+    sets = sets.withColumn("date", sets["date"].cast("date"))
+    split = ensemble.with_split(ensemble.mean_impute(sets))
+    assert "hashpartitioning(target#" not in "".join(line for line in plan(split).splitlines() if "features" in line)
+    assert "SortMergeJoin" not in plan(split)
+    assert split.filter("is_test").count() == 2
