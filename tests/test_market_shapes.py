@@ -7,6 +7,7 @@ import math
 import random
 import statistics
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -102,3 +103,30 @@ def test_matches_equal_all_comparisons(spark, monkeypatch, bars):
     assert found == expected
     empty = patterns.similar_patterns(frame.limit(0))
     assert empty.count() == 0
+
+
+def test_far_patterns_are_left_out_and_no_match_is_lost(monkeypatch):
+    rng, compared = np.random.default_rng(5), []
+    closes = [100 + np.cumsum(rng.normal(0, 1, 500)) for _ in range(40)]
+    days = np.arange(500.0)
+    histories = pd.DataFrame({
+        "symbol": [f"S{n:02d}" for n in range(40)],
+        "days": [days.astype(int)] * 40,
+        "closes": closes,
+        "later": [np.append(days[5:], [np.nan] * 5)] * 40,
+        "future": [np.append(own[5:] / own[:-5] - 1, [np.nan] * 5) for own in closes],
+    })
+    asked = pd.DataFrame({
+        "symbol": histories["symbol"], "newest": [own[-20:] for own in closes], "start": 480, "limit": np.inf,
+    })
+    count = patterns._Search.compare
+    monkeypatch.setattr(patterns._Search, "compare", lambda self, p, q: (compared.append(len(p) * len(q)), count(self, p, q))[1])
+    found = patterns._compare(asked, histories).sort_values(["symbol", "distance", "match_symbol"])
+    expected = []
+    for own in closes:
+        newest = patterns.scaled(own[None, -20:])
+        past = [patterns.scaled(np.lib.stride_tricks.sliding_window_view(other[:475], 20)) for other in closes]
+        near = [np.round(np.sqrt(((p[: 475 - 19] - newest) ** 2).sum(1)), 6).min() for p in past]
+        expected += sorted(zip(near, histories["symbol"]))[:5]
+    assert list(zip(found["distance"], found["match_symbol"])) == expected
+    assert sum(compared) < 0.6 * 40 * 40 * 456
