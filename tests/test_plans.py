@@ -67,3 +67,15 @@ def test_splitting_leaves_training_rows_in_place(spark):
     assert "hashpartitioning(target#" not in "".join(line for line in plan(split).splitlines() if "features" in line)
     assert "SortMergeJoin" not in plan(split)
     assert split.filter("is_test").count() == 2
+
+
+def test_prices_are_shuffled_once_for_all_targets(spark):
+    from barwise.operators import ensemble
+
+    rows = [(f"2024-01-{d:02d}", s, 10.0 + d) for d in range(1, 13) for s in "ABC"]
+    filled = spark.createDataFrame(rows, "date string, symbol string, adjclose double")
+    filled = filled.withColumn("date", filled["date"].cast("date"))
+    sets = ensemble.zero_filled_featuresets(filled, spark.createDataFrame([("A",), ("B",)], "symbol string"))
+    exchanges = [line for line in plan(sets).splitlines() if "Exchange hashpartitioning(target#" in line]
+    assert not any("symbol#" in line for line in exchanges)
+    assert {len(r["features"]) for r in sets.collect()} == {3}
