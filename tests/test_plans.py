@@ -79,3 +79,12 @@ def test_prices_are_shuffled_once_for_all_targets(spark):
     exchanges = [line for line in plan(sets).splitlines() if "Exchange hashpartitioning(target#" in line]
     assert not any("symbol#" in line for line in exchanges)
     assert {len(r["features"]) for r in sets.collect()} == {3}
+
+
+def test_payloads_are_dealt_out_before_they_are_parsed(spark, small_dir):
+    from barwise.operators import universe
+
+    lists = universe.current_lists(tables.read_index_payloads(spark, small_dir))
+    parsing, reading = plan(lists).split("REPARTITION_BY_NUM")
+    assert "from_json" in parsing and "from_json" not in reading
+    assert "PushedFilters: [IsNotNull(status), EqualTo(status,200)]" in reading
