@@ -88,3 +88,13 @@ def test_payloads_are_dealt_out_before_they_are_parsed(spark, small_dir):
     parsing, reading = plan(lists).split("REPARTITION_BY_NUM")
     assert "from_json" in parsing and "from_json" not in reading
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,200)]" in reading
+
+
+def test_panel_grid_is_made_by_many_tasks_and_never_broadcast(spark, small_dir):
+    from barwise.operators import panel
+
+    text = plan(panel.date_panel(common.bar_values(spark, small_dir)))
+    lines = text.splitlines()
+    grid = next(i for i, line in enumerate(lines) if "Generate explode(" in line and "date" in line)
+    assert "REPARTITION_BY_NUM" in next(line for line in lines[grid:] if "Exchange" in line)
+    assert not any("BroadcastExchange" in line for line in lines[:grid])
