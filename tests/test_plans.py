@@ -98,3 +98,11 @@ def test_panel_grid_is_made_by_many_tasks_and_never_broadcast(spark, small_dir):
     grid = next(i for i, line in enumerate(lines) if "Generate explode(" in line and "date" in line)
     assert "REPARTITION_BY_NUM" in next(line for line in lines[grid:] if "Exchange" in line)
     assert not any("BroadcastExchange" in line for line in lines[:grid])
+
+
+def test_only_targets_are_sorted_for_labels(spark, small_dir):
+    from barwise.plans import ensemble_jobs
+
+    lines = plan(ensemble_jobs.training_sets(spark, small_dir)).splitlines()
+    labels = next(i for i, line in enumerate(lines) if "Window [lead(" in line)
+    assert "LeftSemi" in next(line for line in lines[labels:] if "Join" in line)
